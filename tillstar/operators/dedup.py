@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 SOURCE_ORDER = ("extracted_at", "row_no")
 
 
-def distinct_source_rows(df: DataFrame, position: str = "row_no") -> DataFrame:
-    """One row per source position: re-sent copies are identical, keep one."""
-    return df.dropDuplicates([position])
+def distinct_source_rows(df: DataFrame) -> DataFrame:
+    """One row per source position.
+
+    Re-sent copies are identical in every column, so a plain ``distinct``
+    keeps exactly one row per ``row_no``. It plans as a hash aggregate with
+    map-side combine (``dropDuplicates`` on one column would need a sort-based
+    aggregate to carry the text columns).
+    """
+    return df.distinct()
 
 
 def latest_version(df: DataFrame, key: str, order: tuple[str, ...] = SOURCE_ORDER) -> DataFrame:

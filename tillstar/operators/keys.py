@@ -43,3 +43,37 @@ def dense_sequence(df: DataFrame, order_cols: list[str], name: str,
     numbered = ordered.join(F.broadcast(offsets), "_part")
     return numbered.withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast("bigint")) \
         .drop("_mid", "_part", "_pos", "_offset")
+
+
+def running_total(df: DataFrame, order_cols: list, value: str, position: str, total: str,
+                  num_partitions: int | None = None) -> DataFrame:
+    """Add ``position`` (1..n in ``order_cols`` order, which must be unique) and
+    ``total`` = running sum of ``value`` up to and including the row.
+
+    Rows are range-partitioned and sorted once (materialised with a reliable
+    checkpoint, see :func:`dense_sequence`); each partition's running sum is
+    a window over that partition alone, and per-partition offsets come from
+    a table with one row per partition.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    ordered = (df.repartitionByRange(n, *order_cols)
+               .sortWithinPartitions(*order_cols)
+               .checkpoint(eager=True)
+               .withColumn("_mid", F.monotonically_increasing_id()))
+    ordered = (ordered
+               .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+               .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
+    per_part = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_noff"),
+        F.sum("_s").over(before).alias("_soff"))
+    within = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    local = ordered.withColumn("_local", F.sum(value).over(within))
+    out = local.join(F.broadcast(offsets), "_part")
+    value_type = df.schema[value].dataType
+    return (out.withColumn(position, (F.col("_noff") + F.col("_pos") + 1).cast("bigint"))
+            .withColumn(total, (F.coalesce(F.col("_soff"), F.lit(0)) + F.col("_local")).cast(value_type))
+            .drop("_mid", "_part", "_pos", "_noff", "_soff", "_local"))

@@ -68,7 +68,11 @@ def build_dim_customer(customers: DataFrame) -> DataFrame:
 
 def build_dim_product(products: DataFrame) -> DataFrame:
     """Latest version per product with its well-formed cost; list price dropped."""
-    latest = latest_version(products, "product_id")
+    return products_to_dim(latest_version(products, "product_id"))
+
+
+def products_to_dim(latest: DataFrame) -> DataFrame:
+    """Dimension columns of latest product versions."""
     return latest.select("product_id", "product_name", "category",
                          parse_money("unit_cost").alias("unit_cost"), "supplier")
 
@@ -122,6 +126,14 @@ class Star:
     def latest_orders(self) -> DataFrame:
         return latest_version(self.extracts.orders, "order_id")
 
+    @cached_property
+    def distinct_orders(self) -> DataFrame:
+        return distinct_source_rows(self.extracts.orders)
+
+    @cached_property
+    def latest_products(self) -> DataFrame:
+        return latest_version(self.extracts.products, "product_id")
+
     @cached_property
     def typed_lines(self) -> DataFrame:
         return typed_lines(self.extracts.order_items)
@@ -137,7 +149,7 @@ class Star:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return build_dim_product(self.extracts.products)
+        return products_to_dim(self.latest_products)
 
     @cached_property
     def dim_channel(self) -> DataFrame:
