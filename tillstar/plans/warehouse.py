@@ -282,10 +282,10 @@ def table_fingerprint(df: DataFrame) -> DataFrame:
                   F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("murmur_sum"))
 
 
-def restart_after_stop(star: Star, root: str, reference_root: str, mode: str = "quarantine",
+def restart_after_stop(star: Star, root: str, uninterrupted_root: str, mode: str = "quarantine",
                        stop_after: int = 2) -> DataFrame:
     """Stop a refresh after ``stop_after`` tables, start it again, and compare
-    the published warehouse with an uninterrupted run in ``reference_root``.
+    the published warehouse with an uninterrupted run in ``uninterrupted_root``.
 
     Returns (table_name, rows, same_content)."""
     spark = star.spark
@@ -296,15 +296,15 @@ def restart_after_stop(star: Star, root: str, reference_root: str, mode: str = "
         log.info("refresh stopped: %s", stopped)
     assert published_version(spark, root) is None, "a stopped refresh must not publish"
     run(star, root)
-    run(star, reference_root)
-    restarted, reference = read_warehouse(spark, root), read_warehouse(spark, reference_root)
+    run(star, uninterrupted_root)
+    restarted, uninterrupted = read_warehouse(spark, root), read_warehouse(spark, uninterrupted_root)
     rows = []
     for name in schemas.WAREHOUSE_TABLES:
         if name not in restarted:
-            rows.append((name, 0, name not in reference))
+            rows.append((name, 0, name not in uninterrupted))
             continue
         a = table_fingerprint(restarted[name]).first()
-        b = table_fingerprint(reference[name]).first()
+        b = table_fingerprint(uninterrupted[name]).first()
         rows.append((name, a.rows, tuple(a) == tuple(b)))
     return spark.createDataFrame(rows, "table_name string, rows long, same_content boolean")
 
@@ -324,7 +324,7 @@ def warehouse_refresh_with_quarantine(spark: SparkSession, folder: str) -> DataF
 def warehouse_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """A refresh stopped part-way and rerun equals an uninterrupted run."""
     return restart_after_stop(Star.load(spark, folder), fresh_run_folder(spark, "warehouse"),
-                              fresh_run_folder(spark, "warehouse-reference"))
+                              fresh_run_folder(spark, "warehouse-uninterrupted"))
 
 
 def view_catalog(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
