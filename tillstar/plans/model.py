@@ -126,6 +126,13 @@ class Star:
     def latest_orders(self) -> DataFrame:
         return latest_version(self.extracts.orders, "order_id")
 
+    @cached_property
+    def latest_order_heads(self) -> DataFrame:
+        """Latest version per order of the columns the fact uses."""
+        heads = self.extracts.orders.select("order_id", "customer_id", "order_date", "status", "channel",
+                                            "extracted_at", "row_no")
+        return latest_version(heads, "order_id")
+
     @cached_property
     def distinct_orders(self) -> DataFrame:
         return distinct_source_rows(self.extracts.orders)
@@ -161,7 +168,7 @@ class Star:
         """Every distinct line whose order exists, with the order's and the
         product's fields typed and a flag saying whether the line is well-formed
         enough for the fact. Lines without an order are not here."""
-        orders = self.latest_orders.select(
+        orders = self.latest_order_heads.select(
             "order_id", F.col("customer_id").alias("order_customer_id"),
             parse_date("order_date").alias("order_date"),
             F.col("status"), F.col("channel"),

@@ -13,10 +13,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings the jobs are written for. Adaptive execution re-plans joins from
-#: measured shuffle sizes (broadcasting only sides proven small at run time)
-#: and splits skewed partitions, which covers the hot product and the large
-#: trade account of the sales data.
+#: measured shuffle sizes and splits skewed partitions, which covers the hot
+#: product and the large trade account of the sales data. Broadcasts chosen
+#: from planning-time estimates are switched off (a compressed file size says
+#: little about a deduplicated table in memory); a side is broadcast only when
+#: its measured shuffle output is under the adaptive threshold, or when the
+#: code hints a table whose size is bounded by construction. Shuffled joins
+#: whose build-side partitions all measure under 64 MB hash instead of sort.
 RECOMMENDED_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
