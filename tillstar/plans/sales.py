@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillstar.functions import calendar as cal
 from tillstar.functions.money import SUM_TYPE, pct, rounded_mean, rounded_ratio
 from tillstar.functions.values import parse_money
+from tillstar.operators.keys import dense_sequence
 from tillstar.plans.model import Star
 
 
@@ -252,13 +253,19 @@ def late_arriving_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Status changes between consecutive versions of each order."""
+    """Status changes between consecutive versions of each order.
+
+    Versions are numbered 1..n over (order, source order) with the
+    distributed dense numbering, and each version is paired with the one
+    numbered just before it by an equi-join on that number; an order with
+    very many versions is spread over many tasks instead of one window."""
     star = Star.load(spark, folder)
     versions = star.distinct_orders.select("order_id", "status", "extracted_at", "row_no")
-    w = Window.partitionBy("order_id").orderBy("extracted_at", "row_no")
-    steps = versions.withColumn("from_status", F.lag("status").over(w)) \
-        .withColumn("_n", F.row_number().over(w))
-    changes = steps.where((F.col("_n") > 1) & ~F.col("from_status").eqNullSafe(F.col("status")))
+    numbered = dense_sequence(versions, ["order_id", "extracted_at", "row_no"], "_seq")
+    previous = numbered.select((F.col("_seq") + 1).alias("_seq"), F.col("order_id").alias("_prev_order"),
+                               F.col("status").alias("from_status"))
+    steps = numbered.join(previous, "_seq").where(F.col("_prev_order") == F.col("order_id"))
+    changes = steps.where(~F.col("from_status").eqNullSafe(F.col("status")))
     return changes.groupBy("from_status", F.col("status").alias("to_status")).agg(
         F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("transitions")
     ).orderBy(F.desc("transitions"))
