@@ -77,3 +77,17 @@ def running_total(df: DataFrame, order_cols: list, value: str, position: str, to
     return (out.withColumn(position, (F.col("_noff") + F.col("_pos") + 1).cast("bigint"))
             .withColumn(total, (F.coalesce(F.col("_soff"), F.lit(0)) + F.col("_local")).cast(value_type))
             .drop("_mid", "_part", "_pos", "_noff", "_soff", "_local"))
+
+
+def consecutive_pairs(df: DataFrame, key: str, order_cols: list[str], value: str) -> DataFrame:
+    """For every row after the first of its ``key``, the previous row's
+    ``value`` as ``from_<value>`` next to its own ``value``.
+
+    Rows are numbered 1..n over (key, order) with :func:`dense_sequence` and
+    each row is matched to the row numbered just before it by an equi-join,
+    so a key with very many rows is spread over many tasks."""
+    numbered = dense_sequence(df.select(key, value, *order_cols), [key, *order_cols], "_seq")
+    previous = numbered.select((F.col("_seq") + 1).alias("_seq"), F.col(key).alias("_prev_key"),
+                               F.col(value).alias(f"from_{value}"))
+    return numbered.join(previous, "_seq").where(F.col("_prev_key") == F.col(key)) \
+        .select(key, *order_cols, f"from_{value}", value)

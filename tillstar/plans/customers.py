@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 from tillstar.functions.money import SUM_TYPE, pct
 from tillstar.functions.values import ascii_trim
-from tillstar.operators.keys import dense_sequence, running_total
+from tillstar.operators.dedup import distinct_source_rows
+from tillstar.operators.keys import consecutive_pairs, dense_sequence, running_total
 from tillstar.plans.model import Star
 
 
@@ -177,3 +178,15 @@ def city_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return j.groupBy("city_key").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("_orders").cast("bigint").alias("orders"),
         F.sum("_net").cast(SUM_TYPE).alias("net_revenue")).orderBy(F.desc("net_revenue"))
+
+
+def customer_segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment changes between consecutive versions of each customer (exact
+    compare, null a value of its own): customers and changes per (from, to)."""
+    rows = distinct_source_rows(Star.load(spark, folder).extracts.customers)
+    steps = consecutive_pairs(rows.select("customer_id", "segment", "extracted_at", "row_no"),
+                              "customer_id", ["extracted_at", "row_no"], "segment")
+    changes = steps.where(~F.col("from_segment").eqNullSafe(F.col("segment")))
+    return changes.groupBy("from_segment", F.col("segment").alias("to_segment")).agg(
+        F.count_distinct("customer_id").alias("customers"), F.count(F.lit(1)).alias("changes")
+    ).orderBy(F.desc("changes"))

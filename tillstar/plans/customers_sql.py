@@ -72,3 +72,10 @@ CITY_REVENUE_SQL = with_star(f"""
 SELECT lower({trim_sql('nfc_normalize(c.city)')}) AS city_key, count(DISTINCT f.customer_id) AS customers,
        count(DISTINCT f.order_id) AS orders, CAST(sum(f.net_revenue) AS {D28}) AS net_revenue
 FROM completed f JOIN dim_customer c ON f.customer_id = c.customer_id GROUP BY 1""")
+
+CUSTOMER_SEGMENT_MIGRATION_SQL = """
+WITH v AS (SELECT DISTINCT customer_id, segment, extracted_at, row_no FROM shop_customers),
+s AS (SELECT customer_id, segment, lag(segment) OVER w AS from_segment, row_number() OVER w AS n
+      FROM v WINDOW w AS (PARTITION BY customer_id ORDER BY extracted_at, row_no))
+SELECT from_segment, segment AS to_segment, count(DISTINCT customer_id) AS customers, count(*) AS changes
+FROM s WHERE n > 1 AND from_segment IS DISTINCT FROM segment GROUP BY 1, 2""".strip()

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import calendar as cal
 from tillstar.functions.money import SUM_TYPE, pct, rounded_mean, rounded_ratio
-from tillstar.functions.values import parse_money
-from tillstar.operators.keys import dense_sequence
+from tillstar.functions.values import ascii_trim, parse_money
+from tillstar.operators.keys import consecutive_pairs
 from tillstar.plans.model import Star
 
 
@@ -253,24 +253,53 @@ def late_arriving_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Status changes between consecutive versions of each order.
-
-    Versions are numbered 1..n over (order, source order) with the
-    distributed dense numbering, and each version is paired with the one
-    numbered just before it by an equi-join on that number; an order with
-    very many versions is spread over many tasks instead of one window."""
+    """Status changes between consecutive versions of each order (exact
+    compare, null a value of its own)."""
     star = Star.load(spark, folder)
     versions = star.distinct_orders.select("order_id", "status", "extracted_at", "row_no")
-    numbered = dense_sequence(versions, ["order_id", "extracted_at", "row_no"], "_seq")
-    previous = numbered.select((F.col("_seq") + 1).alias("_seq"), F.col("order_id").alias("_prev_order"),
-                               F.col("status").alias("from_status"))
-    steps = numbered.join(previous, "_seq").where(F.col("_prev_order") == F.col("order_id"))
+    steps = consecutive_pairs(versions, "order_id", ["extracted_at", "row_no"], "status")
     changes = steps.where(~F.col("from_status").eqNullSafe(F.col("status")))
     return changes.groupBy("from_status", F.col("status").alias("to_status")).agg(
         F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("transitions")
     ).orderBy(F.desc("transitions"))
 
 
+def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payment method of the orders' latest versions (as stored, null a
+    group): orders with sales lines, completed orders, completed net revenue
+    and the share of orders returned."""
+    star = Star.load(spark, folder)
+    per_order = star.sales_lines.groupBy("order_id").agg(
+        F.max("status").alias("status"),
+        F.sum(F.when(F.col("status") == "completed", F.col("net_revenue"))).alias("_net"))
+    pay = star.latest_orders.select("order_id", "payment_method")
+    j = per_order.join(pay, "order_id")
+    agg = j.groupBy("payment_method").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("status") == "completed").alias("completed_orders"),
+        F.count_if(F.col("status") == "returned").alias("_returned"),
+        F.coalesce(F.sum("_net"), F.lit(0)).cast(SUM_TYPE).alias("completed_net_revenue"))
+    return agg.select("payment_method", "orders", "completed_orders", "completed_net_revenue",
+                      pct("_returned", "orders").alias("return_rate_pct")).orderBy(F.desc("orders"))
+
+
+def category_label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog category spellings grouped by their trimmed, case-folded form,
+    with the completed lines and net revenue each canonical category holds;
+    a guide for cleaning the catalog."""
+    star = Star.load(spark, folder)
+    canon = F.lower(ascii_trim("category"))
+    products = star.dim_product.select("product_id", "category", canon.alias("category_key"))
+    per_product = star.completed.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("net_revenue").alias("_net"))
+    j = products.join(per_product, "product_id", "left")
+    return j.groupBy("category_key").agg(
+        F.sort_array(F.collect_set("category")).alias("spellings"),
+        F.count(F.lit(1)).alias("products"),
+        F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce(F.sum("_net"), F.lit(0)).cast(SUM_TYPE).alias("net_revenue")).orderBy("category_key")
+
+
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Order totals as the sum of 2-place line subtotals, price x quantity x
     (1 - discount), over well-formed lines naming an order id."""

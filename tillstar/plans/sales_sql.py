@@ -148,3 +148,19 @@ SELECT order_id, count(*) AS lines,
 FROM typed_lines
 WHERE order_id IS NOT NULL AND quantity IS NOT NULL AND unit_price IS NOT NULL AND discount IS NOT NULL
 GROUP BY order_id""")
+
+PAYMENT_METHOD_MIX_SQL = with_star(f"""
+po AS (SELECT order_id, max(status) AS status, sum(net_revenue) FILTER (WHERE status = 'completed') AS net
+       FROM fact GROUP BY 1),
+pm AS (SELECT order_id, payment_method FROM {latest_sql('shop_orders', 'order_id')})
+SELECT payment_method, count(*) AS orders, count(*) FILTER (WHERE status = 'completed') AS completed_orders,
+       CAST(coalesce(sum(net), 0) AS {D28}) AS completed_net_revenue,
+       {ratio_sql("count(*) FILTER (WHERE status = 'returned')", 'count(*)')} AS return_rate_pct
+FROM po JOIN pm USING (order_id) GROUP BY 1""")
+
+CATEGORY_LABEL_VARIANTS_SQL = with_star(f"""
+pp AS (SELECT product_id, count(*) AS lines, sum(net_revenue) AS net FROM completed GROUP BY 1)
+SELECT lower({'trim(p.category, ' + "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"}) AS category_key,
+       list_sort(list(DISTINCT p.category)) AS spellings, count(*) AS products,
+       CAST(coalesce(sum(pp.lines), 0) AS BIGINT) AS lines, CAST(coalesce(sum(pp.net), 0) AS {D28}) AS net_revenue
+FROM dim_product p LEFT JOIN pp USING (product_id) GROUP BY 1""")
