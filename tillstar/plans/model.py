@@ -23,6 +23,7 @@ from tillstar.functions.money import round4
 from tillstar.functions.values import parse_date, parse_discount, parse_int, parse_money
 from tillstar.operators.dedup import distinct_source_rows, latest_version
 from tillstar.operators.keys import dense_sequence
+from tillstar.session import checkpoint_root
 from tillstar.sources.extracts import Extracts, load_extracts
 
 
@@ -121,6 +122,17 @@ class Star:
     def load(cls, spark: SparkSession, folder: str) -> "Star":
         return cls(load_extracts(spark, folder))
 
+    def pinned(self) -> "Star":
+        """This star with its fact lines built once and kept in a reliable
+        checkpoint, for jobs that read the fact several times (refresh checks
+        and writes, report bundles). Lineage is cut there, so a lost executor
+        re-reads the checkpoint instead of rebuilding the fact."""
+        checkpoint_root(self.spark)
+        self.__dict__["fact_candidates"] = self.fact_candidates.checkpoint(eager=True)
+        for name in ("sales_lines", "completed", "fact_sales"):
+            self.__dict__.pop(name, None)
+        return self
+
     # -- sources ---------------------------------------------------------
     @cached_property
     def latest_orders(self) -> DataFrame:

@@ -190,6 +190,7 @@ def full_refresh(star: Star, root: str, stop_after: int | None = None) -> DataFr
 
     Returns (table_name, rows, loaded)."""
     spark = star.spark
+    star = star.pinned()
     audit = quality.row_counts(star)
     for r in audit.collect():
         log.info("stage %s %s: %d rows", r.stage, r.table_name, r.rows)
@@ -263,7 +264,7 @@ def quarantine_refresh(star: Star, root: str, stop_after: int | None = None) ->
 
     Returns (table_name, loaded_rows, quarantined_rows)."""
     spark = star.spark
-    tables, quarantine = quarantine_split(star)
+    tables, quarantine = quarantine_split(star.pinned())
     version = uuid.uuid4().hex
     qpath = f"{root.rstrip('/')}/quarantine/{version}"
     quarantine.write.mode("errorifexists").partitionBy("table_name").parquet(qpath)
@@ -404,6 +405,7 @@ def report_bundle(star: Star, root: str, status: str = kpis.COMPLETED, n: int =
     """Write each KPI for ``status`` and top ``n`` as its own report table,
     replacing previous reports. Returns (kpi, rows written)."""
     spark = star.spark
+    star = star.pinned()
     rows = []
     for name, build in kpis.REPORTS.items():
         path = f"{root.rstrip('/')}/{name}"
