@@ -111,3 +111,29 @@ def test_view_catalog_counts(spark):
     assert {r.view_name: r.rows for r in warehouse.view_catalog(spark, tables).collect()} == {
         "dim_date": 6, "fact_sales": 7}
     assert spark.sql("SELECT count(*) FROM fact_sales WHERE status = 'completed'").first()[0] == 5
+
+
+def test_absent_discount_column_defaults_to_zero(spark):
+    from tillstar.plans import quality
+    from tillstar.sources.extracts import extracts_from_frames
+    base = fixtures.extracts(spark)
+    ex = extracts_from_frames(base.customers, base.products, base.orders, base.order_items.drop("discount"))
+    star = Star(ex)
+    assert {r.discount for r in star.fact_sales.collect()} == {0}
+    rules = {r.rule: r.rows for r in quality.lookup_defaults(star).collect()}
+    assert rules["default_discount_zero"] == 7
+
+
+def test_other_missing_columns_refuse_the_read(spark):
+    from tillstar.sources.extracts import extracts_from_frames
+    base = fixtures.extracts(spark)
+    with pytest.raises(ValueError, match="quantity"):
+        extracts_from_frames(base.customers, base.products, base.orders, base.order_items.drop("quantity"))
+
+
+def test_channel_seeding_is_repeatable(spark, scratch):
+    star = Star(fixtures.extracts(spark))
+    warehouse.full_refresh(star, scratch)
+    warehouse.full_refresh(Star(fixtures.extracts(spark)), scratch)
+    channels = warehouse.read_warehouse(spark, scratch)["dim_channel"]
+    assert channels.count() == 3 and channels.select("channel_name").distinct().count() == 3

@@ -40,3 +40,9 @@ def first_version(df: DataFrame, key: str, order: tuple[str, ...] = SOURCE_ORDER
     others = [c for c in df.columns if c != key]
     picked = F.min_by(F.struct(*others), F.struct(*order)).alias("_first")
     return df.groupBy(key).agg(picked).select(key, *[F.col(f"_first.{c}").alias(c) for c in others])
+
+
+def insert_if_absent(existing: DataFrame, seeds: DataFrame, key: str) -> DataFrame:
+    """``existing`` plus the ``seeds`` whose ``key`` it does not hold yet, so
+    seeding a table twice changes nothing."""
+    return existing.unionByName(seeds.join(existing.select(key), key, "left_anti"))

@@ -223,14 +223,14 @@ def etl_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_defaults(star: Star) -> DataFrame:
     """Fact lines that took a default: unknown product (cost 0), unrecognised
-    channel (online), or an absent discount column (0). The extracts carry a
-    discount column, so the last rule counts no lines."""
+    channel (online), or an absent discount column (0, for every line)."""
     s = star.sales_lines
+    discount_defaulted = "order_items.discount" in star.extracts.defaulted
     rules = {
         "default_cost_zero": ~F.col("known_product"),
         "default_channel_online": ~F.coalesce(F.col("channel").isin([n for _i, n, _t in schemas.CHANNELS]),
                                               F.lit(False)),
-        "default_discount_zero": F.lit(False),
+        "default_discount_zero": F.lit(discount_defaulted),
     }
     aggs = []
     for name, cond in rules.items():

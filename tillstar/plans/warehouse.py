@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tillstar import schemas
 from tillstar.functions.values import parse_date, parse_money
-from tillstar.operators.dedup import distinct_source_rows, latest_version
+from tillstar.operators.dedup import distinct_source_rows, insert_if_absent, latest_version
 from tillstar.operators.keys import dense_sequence
 from tillstar.plans import kpis, quality
 from tillstar.plans.model import Star, products_to_dim
@@ -134,6 +134,16 @@ def register_views(tables: dict[str, DataFrame]) -> list[str]:
     return list(tables)
 
 
+def seeded_channels(spark: SparkSession, root: str, star: Star) -> DataFrame:
+    """The published channel dimension with the fixed channels inserted where
+    their id is absent (existing rows are kept as they are)."""
+    version = published_version(spark, root)
+    if version is None:
+        return star.dim_channel
+    existing = spark.read.parquet(table_path(root, version, "dim_channel"))
+    return insert_if_absent(existing.select(*schemas.DIM_CHANNEL_COLUMNS), star.dim_channel, "channel_id")
+
+
 # -- gate ----------------------------------------------------------------------------
 
 def gate_violations(star: Star) -> DataFrame:
@@ -200,7 +210,7 @@ def full_refresh(star: Star, root: str, stop_after: int | None = None) -> DataFr
         return spark.createDataFrame([(t, 0, False) for t in schemas.WAREHOUSE_TABLES],
                                      "table_name string, rows long, loaded boolean")
     tables = {"dim_date": star.dim_date, "dim_customer": star.dim_customer, "dim_product": star.dim_product,
-              "dim_channel": star.dim_channel, "fact_sales": star.fact_sales}
+              "dim_channel": seeded_channels(spark, root, star), "fact_sales": star.fact_sales}
     version = uuid.uuid4().hex
     counts = _write_tables(spark, root, version, tables, stop_after)
     publish(spark, root, version)

@@ -39,6 +39,10 @@ ORDER_LINES = _schema([
     ("product_id", T.LongType()), ("quantity", T.StringType()),
     ("unit_price", T.StringType()), ("discount", T.StringType()), *EXTRACT_COLUMNS])
 
+#: Declared column defaults: a line extract without a discount column reads
+#: as discount 0 (the fact's column default); every other column is required.
+COLUMN_DEFAULTS = {"shop_order_lines": {"discount": "0"}}
+
 #: Extract name -> (table file stem, declared schema, key column).
 SOURCES = {
     "customers": ("shop_customers", CUSTOMERS, "customer_id"),

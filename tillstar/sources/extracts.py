@@ -16,17 +16,27 @@ from pyspark.sql import types as T
 from tillstar import schemas
 
 
-def conform(df: DataFrame, schema: T.StructType, name: str = "extract") -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType, name: str = "extract",
+            defaults: dict[str, str] | None = None) -> DataFrame:
     """Select the declared columns by name, cast to their declared types.
 
-    Extra columns are dropped and order does not matter; a missing column
+    Extra columns are dropped and order does not matter. A missing column
+    with a declared default takes that value; any other missing column
     raises ``ValueError`` naming it.
     """
+    defaults = defaults or {}
     present = set(df.columns)
-    missing = [f.name for f in schema.fields if f.name not in present]
+    missing = [f.name for f in schema.fields if f.name not in present and f.name not in defaults]
     if missing:
         raise ValueError(f"{name} lacks declared column(s): {', '.join(missing)}")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select([(F.col(f.name) if f.name in present else F.lit(defaults[f.name]))
+                      .cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def defaulted_columns(df: DataFrame, name: str) -> tuple[str, ...]:
+    """``extract.column`` for each declared default the table needs."""
+    stem = schemas.SOURCES[name][0]
+    return tuple(f"{name}.{c}" for c in schemas.COLUMN_DEFAULTS.get(stem, {}) if c not in df.columns)
 
 
 def read_extract(spark: SparkSession, path: str, schema: T.StructType, name: str = "extract",
@@ -43,6 +53,8 @@ class Extracts:
     products: DataFrame
     orders: DataFrame
     order_items: DataFrame
+    #: ``extract.column`` names filled from a declared default (the column was absent).
+    defaulted: tuple[str, ...] = ()
 
     def by_name(self) -> dict[str, DataFrame]:
         return {"customers": self.customers, "products": self.products,
@@ -52,18 +64,21 @@ class Extracts:
 def load_extracts(spark: SparkSession, folder: str, fmt: str = "parquet") -> Extracts:
     """Read ``shop_customers``, ``shop_products``, ``shop_orders`` and
     ``shop_order_lines`` from ``folder``."""
-    frames = {}
+    frames, defaulted = {}, ()
     for name, (stem, schema, _key) in schemas.SOURCES.items():
         suffix = f".{fmt}" if fmt == "parquet" else ""
-        frames[name] = read_extract(spark, f"{folder.rstrip('/')}/{stem}{suffix}", schema, stem, fmt)
-    return Extracts(**frames)
+        raw = spark.read.format(fmt).load(f"{folder.rstrip('/')}/{stem}{suffix}")
+        defaulted += defaulted_columns(raw, name)
+        frames[name] = conform(raw, schema, stem, schemas.COLUMN_DEFAULTS.get(stem))
+    return Extracts(**frames, defaulted=defaulted)
 
 
 def extracts_from_frames(customers: DataFrame, products: DataFrame, orders: DataFrame,
                          order_items: DataFrame) -> Extracts:
     """Conform already-loaded DataFrames (for example a stream batch)."""
-    return Extracts(
-        conform(customers, schemas.CUSTOMERS, "customers"),
-        conform(products, schemas.PRODUCTS, "products"),
-        conform(orders, schemas.ORDERS, "orders"),
-        conform(order_items, schemas.ORDER_LINES, "order_items"))
+    raw = {"customers": customers, "products": products, "orders": orders, "order_items": order_items}
+    frames, defaulted = {}, ()
+    for name, (stem, schema, _key) in schemas.SOURCES.items():
+        defaulted += defaulted_columns(raw[name], name)
+        frames[name] = conform(raw[name], schema, name, schemas.COLUMN_DEFAULTS.get(stem))
+    return Extracts(**frames, defaulted=defaulted)
