@@ -18,7 +18,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar import schemas
 from tillstar.operators.dedup import distinct_source_rows, first_version, latest_version
 from tillstar.plans.model import Star, build_dim_customer, build_dim_product
 from tillstar.plans.warehouse import publish, published_version
