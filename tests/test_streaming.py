@@ -38,7 +38,7 @@ def test_stream_latest_status_over_batches(spark, odd, scratch):
     folder = split_by_time(spark, odd, os.path.join(scratch, "in"))
     root = os.path.join(scratch, "out")
     jobs.start_latest_status_stream(spark, folder, root, max_files=1)
-    status = jobs.TableStore(spark, os.path.join(root, "status")).read("status")
+    status = jobs.ChangeLog(spark, os.path.join(root, "status"), "order_id").current()
     assert_matches(status, odd, merge_sql.STREAM_LATEST_ORDER_STATUS_SQL)
 
 
@@ -50,7 +50,7 @@ def test_orphan_alerts_over_batches(spark, odd, scratch):
     folder = split_by_time(spark, odd, os.path.join(scratch, "in"))
     root = os.path.join(scratch, "out")
     jobs.start_orphan_alert_stream(spark, folder, root, max_files=1)
-    alerts = jobs.TableStore(spark, os.path.join(root, "alerts")).read("alerts")
+    alerts = jobs.ChangeLog(spark, os.path.join(root, "alerts"), "row_no").current()
     assert_matches(alerts, odd, merge_sql.STREAM_ORPHAN_LINE_ALERTS_SQL)
 
 

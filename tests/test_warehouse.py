@@ -99,10 +99,16 @@ def test_report_bundle_sums_agree(spark, scratch):
     star = Star(fixtures.extracts(spark))
     out = {r.kpi: r.rows for r in warehouse.report_bundle(star, scratch).collect()}
     assert out["kpi_revenue_overview"] == 1 and out["kpi_order_status"] == 3
-    total = spark.read.parquet(os.path.join(scratch, "kpi_revenue_overview")).first().total_net_revenue
+    reports = warehouse.read_reports(spark, scratch)
+    total = reports["kpi_revenue_overview"].first().total_net_revenue
     for name in ["kpi_monthly_trend", "kpi_channel_revenue", "kpi_category_revenue", "kpi_weekend_split",
                  "kpi_yoy_growth"]:
-        assert spark.read.parquet(os.path.join(scratch, name)).agg(F.sum("net_revenue")).first()[0] == total
+        assert reports[name].agg(F.sum("net_revenue")).first()[0] == total
+    lines = list(fixtures.LINES)
+    lines[0] = (*lines[0][:3], "3", *lines[0][4:])
+    warehouse.report_bundle(Star(fixtures.extracts(spark, lines=lines)), scratch)
+    again = warehouse.read_reports(spark, scratch)["kpi_revenue_overview"].first().total_net_revenue
+    assert again == total + 40
 
 
 def test_view_catalog_counts(spark):

@@ -147,18 +147,23 @@ def merge_status(fact: DataFrame, statuses: DataFrame) -> DataFrame:
 
 def status_merge(star: Star, root: str) -> DataFrame:
     """Load the fact with each order's first status, then merge the latest
-    statuses into the stored fact and summarise per order."""
-    store = TableStore(star.spark, root)
+    statuses into the stored fact and summarise per order.
+
+    The stored fact is a change log keyed by line: the merge appends a change
+    only for the lines whose order status differs, which is how the status
+    of existing fact rows is updated without rewriting the others."""
+    table = ChangeLog(star.spark, f"{root.rstrip('/')}/fact", "row_no")
     orders = star.distinct_orders
     first = first_version(orders, "order_id").select("order_id", "status")
     latest = star.latest_orders.select("order_id", "status")
-    as_loaded = merge_status(star.sales_lines.select("row_no", "order_id", "status"), first)
-    store.commit({"fact": as_loaded})
-    merged = merge_status(store.read("fact"), latest)
-    version = store.commit({"fact": merged})
-    fact = store.spark.read.parquet(store.path(version, "fact"))
-    per_order = fact.groupBy("order_id").agg(F.count(F.lit(1)).alias("fact_rows"),
-                                             F.max("status").alias("_fact_status"))
+    table.append(merge_status(star.sales_lines.select("row_no", "order_id", "status"), first))
+    stored = table.current()
+    merged = merge_status(stored, latest)
+    changed_rows = merged.join(stored.select("row_no", F.col("status").alias("_old")), "row_no") \
+        .where(~F.col("status").eqNullSafe(F.col("_old"))).drop("_old")
+    table.append(changed_rows)
+    fact = table.current()
+    per_order = fact.groupBy("order_id").agg(F.count(F.lit(1)).alias("fact_rows"))
     versions = orders.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("versions"), F.count_distinct(F.struct("status")).alias("_statuses"))
     out = per_order.join(latest, "order_id").join(first.withColumnRenamed("status", "first_status"), "order_id") \
@@ -179,35 +184,86 @@ INCREMENTAL_COLUMNS = ["row_no", "order_id", "order_item_id", "date_id", "custom
 _STATE = ["lines", "orders", "products", "fact"]
 
 
+class ChangeLog:
+    """An append-only table of keyed changes whose current state is each key's
+    latest change.
+
+    ``append(rows, touched)`` records ``rows`` as the new state of their keys
+    and a tombstone for every key in ``touched`` that ``rows`` lacks. Nothing
+    is rewritten or removed; a replayed append records the same state again,
+    which leaves the current state unchanged.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        self.spark, self.path, self.key = spark, path.rstrip("/"), key
+
+    def _read(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def append(self, rows: DataFrame, touched: DataFrame | None = None) -> None:
+        old = self._read()
+        seq = 1 if old is None else (old.agg(F.max("change_seq")).first()[0] or 0) + 1
+        out = rows.withColumn("deleted", F.lit(False))
+        if touched is not None:
+            gone = touched.select(self.key).distinct().join(rows.select(self.key), self.key, "left_anti")
+            stones = gone.select(self.key, *[F.lit(None).cast(rows.schema[c].dataType).alias(c)
+                                             for c in rows.columns if c != self.key])
+            out = out.unionByName(stones.withColumn("deleted", F.lit(True)))
+        out.withColumn("change_seq", F.lit(seq)).write.mode("append").parquet(self.path)
+
+    def current(self) -> DataFrame | None:
+        """Each key's latest change, tombstones dropped."""
+        changes = self._read()
+        if changes is None:
+            return None
+        latest = changes.groupBy(self.key).agg(F.max("change_seq").alias("change_seq"))
+        return changes.join(latest, [self.key, "change_seq"]).where(~F.col("deleted")) \
+            .drop("change_seq", "deleted")
+
+
 class IncrementalLoader:
     """Applies extract batches in time order onto a stored warehouse state.
 
-    State (one published version holds all four): every distinct line seen,
-    the latest version of every order and product seen, and the fact rows
-    built from them. A batch is the rows with ``last_applied < extracted_at <=
-    upto``; lines whose order has not arrived simply produce no fact row yet
-    and enter when the order does. Only fact rows of orders or products named
-    by the batch are rebuilt. Applying every pending extract at once gives the
-    same state as applying each ``extracted_at`` separately, because all merges
-    are last-row-wins on ``(extracted_at, row_no)``.
+    A batch is the rows with ``last_applied < extracted_at <= upto``. All
+    state is append-only, so nothing written earlier is ever rewritten:
+
+    * ``lines``, ``order_versions``, ``product_versions``: every distinct
+      source row seen; a batch appends only rows whose ``row_no`` is new, so a
+      replayed batch appends nothing;
+    * ``fact_changes``: per batch, the rebuilt fact row of every line whose
+      order or product the batch names, or a tombstone when the line no longer
+      yields a fact row. The current fact is each line's latest change.
+
+    A line whose order has not arrived yields no fact row yet and enters when
+    the order does. Applying every pending extract at once gives the same
+    state as applying each ``extracted_at`` separately, because all merges are
+    last-row-wins on ``(extracted_at, row_no)``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.store = TableStore(spark, root)
         self.root = root.rstrip("/")
 
-    # progress ---------------------------------------------------------
-    def last_applied(self) -> dt.datetime | None:
+    def _path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _read(self, name: str) -> DataFrame | None:
         try:
-            log = self.spark.read.parquet(f"{self.root}/_applied")
+            return self.spark.read.parquet(self._path(name))
         except AnalysisException:
             return None
-        return log.agg(F.max("upto")).first()[0]
+
+    # progress ---------------------------------------------------------
+    def last_applied(self) -> dt.datetime | None:
+        log = self._read("_applied")
+        return None if log is None else log.agg(F.max("upto")).first()[0]
 
     def _record(self, upto: dt.datetime) -> None:
         self.spark.createDataFrame([(upto,)], "upto timestamp").coalesce(1) \
-            .write.mode("append").parquet(f"{self.root}/_applied")
+            .write.mode("append").parquet(self._path("_applied"))
 
     # batches ----------------------------------------------------------
     def apply(self, extracts: Extracts, upto: dt.datetime | None = None) -> bool:
@@ -234,34 +290,49 @@ class IncrementalLoader:
         self._record(upto if upto is not None else newest)
         return True
 
+    def _append_new(self, name: str, rows: DataFrame) -> None:
+        """Append the distinct rows whose ``row_no`` is not stored yet."""
+        rows = distinct_source_rows(rows)
+        old = self._read(name)
+        if old is not None:
+            rows = rows.join(old.select("row_no"), "row_no", "left_anti")
+        rows.write.mode("append").parquet(self._path(name))
+
     def apply_rows(self, batch: Extracts) -> DataFrame:
-        """Merge one batch of raw rows into the state and rebuild affected fact
-        rows. Returns the ``row_no`` of the lines whose fact row was rebuilt."""
-        lines_old, orders_old = self.store.read("lines"), self.store.read("orders")
-        products_old, fact_old = self.store.read("products"), self.store.read("fact")
-        lines = distinct_source_rows(batch.order_items if lines_old is None
-                                     else lines_old.unionByName(batch.order_items))
-        orders = latest_version(batch.orders if orders_old is None else orders_old.unionByName(batch.orders),
-                                "order_id")
-        products = latest_version(batch.products if products_old is None
-                                  else products_old.unionByName(batch.products), "product_id")
+        """Merge one batch of raw rows into the state and record the fact
+        changes it causes. Returns the sale dates (``date_id``) whose fact rows
+        changed, before or after, materialised in a reliable checkpoint."""
+        self._append_new("lines", batch.order_items)
+        self._append_new("order_versions", batch.orders)
+        self._append_new("product_versions", batch.products)
+        lines = self._read("lines")
         touched_orders = batch.orders.select("order_id").unionByName(batch.order_items.select("order_id")) \
             .where(F.col("order_id").isNotNull()).distinct()
         touched_products = batch.products.select("product_id").distinct()
         affected = lines.join(touched_orders, "order_id", "left_semi").unionByName(
             lines.join(touched_products, "product_id", "left_semi")).distinct()
+        orders = self._read("order_versions").join(affected.select("order_id").distinct(), "order_id", "left_semi")
+        products = self._read("product_versions").join(
+            affected.select("product_id").distinct(), "product_id", "left_semi")
         rebuilt = Star(Extracts(batch.customers, products, orders, affected)).sales_lines \
             .select(*INCREMENTAL_COLUMNS)
-        if fact_old is None:
-            fact = rebuilt
-        else:
-            kept = fact_old.join(affected.select("row_no"), "row_no", "left_anti")
-            fact = kept.unionByName(rebuilt)
-        self.store.commit({"lines": lines, "orders": orders, "products": products, "fact": fact})
-        return affected.select("row_no")
+        current = self.fact()
+        touched = rebuilt.select("date_id")
+        if current is not None:
+            touched = touched.unionByName(
+                current.join(affected.select("row_no"), "row_no", "left_semi").select("date_id"))
+        touched = touched.where(F.col("date_id").isNotNull()).distinct().checkpoint(eager=True)
+        self.changes.append(rebuilt, affected.select("row_no"))
+        return touched
+
+    @property
+    def changes(self) -> "ChangeLog":
+        return ChangeLog(self.spark, self._path("fact_changes"), "row_no")
 
     def fact(self) -> DataFrame | None:
-        return self.store.read("fact")
+        """The current fact: each line's latest change, tombstones dropped."""
+        current = self.changes.current()
+        return None if current is None else current.select(*INCREMENTAL_COLUMNS)
 
 
 def batch_bounds(extracts: Extracts, batches: int) -> list[dt.datetime]:

@@ -369,9 +369,11 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8
 
 
 def export_csv(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Write ``columns`` in this order as headered UTF-8 CSV, overwriting."""
+    """Write ``columns`` in this order as headered UTF-8 CSV into ``path``,
+    which must not exist yet (each export gets its own folder, so nothing
+    earlier is deleted)."""
     df.select([F.col(c).cast("string").alias(c) for c in columns]) \
-        .write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        .write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -412,18 +414,33 @@ def csv_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 # -- KPI report bundle -------------------------------------------------------------------------
 
 def report_bundle(star: Star, root: str, status: str = kpis.COMPLETED, n: int = 10) -> DataFrame:
-    """Write each KPI for ``status`` and top ``n`` as its own report table,
-    replacing previous reports. Returns (kpi, rows written)."""
+    """Write each KPI for ``status`` and top ``n`` as its own report table and
+    publish the set, replacing the previous reports for every reader (see
+    :func:`read_reports`). Returns (kpi, rows written)."""
     spark = star.spark
     star = star.pinned()
+    version = uuid.uuid4().hex
     rows = []
     for name, build in kpis.REPORTS.items():
-        path = f"{root.rstrip('/')}/{name}"
-        build(star, status, n).coalesce(1).write.mode("overwrite").parquet(path)
+        path = report_path(root, version, name)
+        build(star, status, n).coalesce(1).write.mode("errorifexists").parquet(path)
         rows.append((name, spark.read.parquet(path).count()))
+    publish(spark, root, version)
     return spark.createDataFrame(rows, "kpi string, rows long")
 
 
+def report_path(root: str, version: str, name: str) -> str:
+    return f"{root.rstrip('/')}/reports/{version}/{name}"
+
+
+def read_reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The latest published report tables by KPI name."""
+    version = published_version(spark, root)
+    if version is None:
+        return {}
+    return {name: spark.read.parquet(report_path(root, version, name)) for name in kpis.REPORTS}
+
+
 def kpi_report_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """Run all ten KPIs with default status and top-n and write each report."""
     return report_bundle(Star.load(spark, folder), fresh_run_folder(spark, "reports"))

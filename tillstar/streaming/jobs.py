@@ -25,7 +25,7 @@ from tillstar.functions import calendar as cal
 from tillstar.functions.money import SUM_TYPE
 from tillstar.functions.values import parse_date
 from tillstar.operators.dedup import distinct_source_rows
-from tillstar.plans.merge import IncrementalLoader, TableStore
+from tillstar.plans.merge import ChangeLog, IncrementalLoader, TableStore
 from tillstar.session import fresh_run_folder
 from tillstar.sources.extracts import Extracts, conform
 from tillstar.streaming.sources import extract_stream
@@ -89,27 +89,20 @@ def start_fact_stream(spark: SparkSession, folder: str, root: str, daily: bool =
     def apply(batch: DataFrame, batch_id: int) -> None:
         if log.done(batch_id):
             return
-        before = loader.fact()
-        affected = loader.apply_rows(split_batch(batch))
+        touched = loader.apply_rows(split_batch(batch))
         if daily:
-            update_daily(spark, f"{root}/daily", before, loader.fact(), affected)
+            update_daily(spark, f"{root}/daily", loader.fact(), touched)
         log.record(batch_id)
 
     stream = tagged_union(spark, folder, ["products", "orders", "order_items"], max_files)
     return _run(stream.writeStream.foreachBatch(apply), f"{root}/checkpoint", trigger)
 
 
-def update_daily(spark: SparkSession, root: str, before: DataFrame | None, after: DataFrame,
-                 affected: DataFrame) -> None:
-    """Recompute completed revenue for the dates of the rebuilt fact rows,
-    as they were before the batch and as they are after it."""
+def update_daily(spark: SparkSession, root: str, fact: DataFrame, touched: DataFrame) -> None:
+    """Recompute completed revenue for the sale dates a batch touched."""
     store = TableStore(spark, root)
     old = store.read("daily")
-    touched = after.join(affected, "row_no", "left_semi").select("date_id")
-    if before is not None:
-        touched = touched.unionByName(before.join(affected, "row_no", "left_semi").select("date_id"))
-    touched = touched.distinct()
-    fresh = daily_completed(after.join(touched, "date_id", "left_semi"))
+    fresh = daily_completed(fact.join(touched, "date_id", "left_semi"))
     merged = fresh if old is None else old.join(
         touched.select(cal.date_from_key("date_id").alias("full_date")), "full_date", "left_anti").unionByName(fresh)
     store.commit({"daily": merged})
@@ -153,16 +146,13 @@ def start_latest_status_stream(spark: SparkSession, folder: str, root: str, max_
                  F.struct("extracted_at", "row_no")).alias("v"),
         F.count(F.lit(1)).alias("versions"))
     updates = latest.select("order_id", "v.status", "v.channel", "v.customer_id", "v.extracted_at", "versions")
-    store = TableStore(spark, f"{root}/status")
+    table = ChangeLog(spark, f"{root}/status", "order_id")
     log = BatchLog(spark, root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if log.done(batch_id):
             return
-        old = store.read("status")
-        merged = batch if old is None else old.join(batch.select("order_id"), "order_id", "left_anti") \
-            .unionByName(batch)
-        store.commit({"status": merged})
+        table.append(batch)
         log.record(batch_id)
 
     return _run(updates.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/checkpoint", trigger)
@@ -172,7 +162,7 @@ def stream_latest_order_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's current status kept from the order stream."""
     root = fresh_run_folder(spark, "stream-status")
     start_latest_status_stream(spark, folder, root)
-    return TableStore(spark, f"{root}/status").read("status").orderBy("order_id")
+    return ChangeLog(spark, f"{root}/status", "order_id").current().orderBy("order_id")
 
 
 # -- extract lag --------------------------------------------------------------------------------
@@ -255,28 +245,35 @@ def start_orphan_alert_stream(spark: SparkSession, folder: str, root: str, max_f
                               trigger: dict | None = None):
     """Maintain orphan-line alerts from the order and line streams.
 
-    State: every distinct line seen and each order's first arrival; per batch
-    only the alerts of orders named by the batch are recomputed, so a late
-    order updates (or clears) its lines' alerts."""
-    store = TableStore(spark, f"{root}/alerts")
+    State is append-only: the distinct lines seen, each batch's first order
+    arrivals, and the alerts as a change log keyed by line. Per batch only
+    the alerts of orders named by the batch are recomputed, so a late order
+    updates (or clears) its lines' alerts."""
+    lines_path, arrivals_path = f"{root}/lines", f"{root}/arrivals"
+    alerts = ChangeLog(spark, f"{root}/alerts", "row_no")
     log = BatchLog(spark, root)
 
+    def read(path: str) -> DataFrame | None:
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException:
+            return None
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         if log.done(batch_id):
             return
         ex = split_batch(batch)
-        old_lines, old_first, old_alerts = store.read("lines"), store.read("first"), store.read("alerts")
-        new_lines = ex.order_items.select("row_no", "order_item_id", "order_id", "extracted_at")
-        lines = distinct_source_rows(new_lines if old_lines is None else old_lines.unionByName(new_lines))
-        arrivals = ex.orders.select("order_id", "extracted_at")
-        if old_first is not None:
-            arrivals = arrivals.unionByName(old_first.withColumnRenamed("order_arrived_at", "extracted_at"))
-        first = first_arrival(arrivals)
+        new_lines = distinct_source_rows(ex.order_items.select("row_no", "order_item_id", "order_id", "extracted_at"))
+        old_lines = read(lines_path)
+        if old_lines is not None:
+            new_lines = new_lines.join(old_lines.select("row_no"), "row_no", "left_anti")
+        new_lines.write.mode("append").parquet(lines_path)
+        first_arrival(ex.orders.select("order_id", "extracted_at")).write.mode("append").parquet(arrivals_path)
         touched = ex.orders.select("order_id").unionByName(ex.order_items.select("order_id")).distinct()
-        fresh = orphan_alerts(lines.join(touched, "order_id", "left_semi"), first)
-        alerts = fresh if old_alerts is None else old_alerts.join(touched, "order_id", "left_anti").unionByName(fresh)
-        alerts = alerts.select(*fresh.columns)
-        store.commit({"lines": lines, "first": first, "alerts": alerts})
+        lines = read(lines_path).join(touched, "order_id", "left_semi")
+        arrivals = read(arrivals_path).join(touched, "order_id", "left_semi").groupBy("order_id") \
+            .agg(F.min("order_arrived_at").alias("order_arrived_at"))
+        alerts.append(orphan_alerts(lines, arrivals), lines.select("row_no"))
         log.record(batch_id)
 
     stream = tagged_union(spark, folder, ["orders", "order_items"], max_files)
@@ -287,4 +284,4 @@ def stream_orphan_line_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert on lines whose order has not arrived within seven days."""
     root = fresh_run_folder(spark, "stream-orphans")
     start_orphan_alert_stream(spark, folder, root)
-    return TableStore(spark, f"{root}/alerts").read("alerts").orderBy("row_no")
+    return ChangeLog(spark, f"{root}/alerts", "row_no").current().orderBy("row_no")
