@@ -253,9 +253,13 @@ def late_arriving_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Status changes between consecutive versions of each order."""
+    return status_transitions(Star.load(spark, folder))
+
+
+def status_transitions(star: Star) -> DataFrame:
     """Status changes between consecutive versions of each order (exact
     compare, null a value of its own)."""
-    star = Star.load(spark, folder)
     versions = star.distinct_orders.select("order_id", "status", "extracted_at", "row_no")
     steps = consecutive_pairs(versions, "order_id", ["extracted_at", "row_no"], "status")
     changes = steps.where(~F.col("from_status").eqNullSafe(F.col("status")))
