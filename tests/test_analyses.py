@@ -1,7 +1,7 @@
 import pytest
 
 from tillstar.plans import customers, customers_sql, sales, sales_sql
-from tests.oracle import assert_matches
+from tests.sql_compare import assert_matches
 
 SALES = ["monthly_revenue_by_category", "revenue_rollup_calendar", "top_products_per_category",
          "running_revenue_ytd", "daily_revenue_moving_average", "iso_week_revenue", "month_over_month_growth",

@@ -1,6 +1,6 @@
 import pytest
 
-from tests.oracle import assert_matches, sql_rows
+from tests.sql_compare import assert_matches, sql_rows
 from tillstar.plans import approx, baskets, baskets_sql
 from tillstar.plans.model import Star
 

@@ -6,7 +6,7 @@ from decimal import Decimal as D
 import pytest
 
 from tests import fixtures
-from tests.oracle import norm
+from tests.sql_compare import norm
 from tillstar.plans import kpis
 from tillstar.plans.model import Star
 

@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests import fixtures
-from tests.oracle import assert_matches, normalized
+from tests.sql_compare import assert_matches, normalized
 from tillstar.plans import merge, merge_sql
 from tillstar.plans.model import Star
 

@@ -1,7 +1,7 @@
 import pytest
 
 from tillstar.plans import model, model_sql
-from tests.oracle import assert_matches
+from tests.sql_compare import assert_matches
 
 CASES = [
     ("dim_date", model.dim_date, model_sql.DIM_DATE_SQL),

@@ -1,7 +1,7 @@
 import pytest
 
 from tillstar.plans import quality, quality_sql
-from tests.oracle import assert_matches
+from tests.sql_compare import assert_matches
 
 NAMES = ["dq_cast_failures", "dq_not_null", "dq_allowed_values", "dq_unique_keys", "dq_foreign_keys",
          "dq_orphan_lines", "etl_row_counts", "fact_lookup_defaults", "source_extract_profile"]

@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tests.oracle import assert_matches
+from tests.sql_compare import assert_matches
 from tillstar import schemas
 from tillstar.plans import merge_sql
 from tillstar.streaming import jobs
