@@ -143,3 +143,29 @@ def test_channel_seeding_is_repeatable(spark, scratch):
     warehouse.full_refresh(Star(fixtures.extracts(spark)), scratch)
     channels = warehouse.read_warehouse(spark, scratch)["dim_channel"]
     assert channels.count() == 3 and channels.select("channel_name").distinct().count() == 3
+
+
+def test_null_segment_loads_and_groups_alone(spark, scratch):
+    from tillstar.plans import kpis
+    customers = list(fixtures.CUSTOMERS)
+    customers[1] = (*customers[1][:5], None, customers[1][6])
+    star = Star(fixtures.extracts(spark, customers=customers))
+    out = warehouse.full_refresh(star, scratch)
+    assert all(r.loaded for r in out.collect())
+    segments = {r.segment: r.total_customers for r in kpis.segment_performance(star).collect()}
+    assert segments == {"Retail": 2, None: 1}
+
+
+@pytest.mark.parametrize("change", ["first_name", "impossible_date", "product_category"])
+def test_more_gate_refusals(spark, scratch, change):
+    customers, orders, products = list(fixtures.CUSTOMERS), list(fixtures.ORDERS), list(fixtures.PRODUCTS)
+    if change == "first_name":
+        customers[0] = (customers[0][0], None, *customers[0][2:])
+    elif change == "impossible_date":
+        orders[2] = (*orders[2][:2], "2022-02-30", *orders[2][3:])
+    else:
+        products[1] = (*products[1][:2], None, *products[1][3:])
+    out = warehouse.full_refresh(Star(fixtures.extracts(spark, customers=customers, orders=orders,
+                                                        products=products)), scratch)
+    assert not any(r.loaded for r in out.collect())
+    assert warehouse.published_version(spark, scratch) is None
