@@ -72,3 +72,12 @@ def test_status_transitions_with_many_versions_of_one_order(spark):
     out = {(r.from_status, r.to_status): r.transitions for r in sales.status_transitions(star).collect()}
     assert out[("returned", "completed")] == 149
     assert out[("completed", "returned")] == 150
+
+
+def test_components_on_a_long_chain(spark):
+    from tillstar.operators.baskets import connected_components
+    n = 200
+    nodes = spark.createDataFrame([(i,) for i in range(n)] + [(1000,), (1001,)], "id long")
+    edges = spark.createDataFrame([(i, i + 1) for i in range(n - 1)] + [(1001, 1000)], "src long, dst long")
+    out = {r.id: r.component_id for r in connected_components(nodes, edges).collect()}
+    assert all(out[i] == 0 for i in range(n)) and out[1000] == out[1001] == 1000

@@ -61,25 +61,31 @@ def frequent_triples(b: DataFrame, pairs: DataFrame, threshold: float, basket: s
         .agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= F.lit(threshold))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -> DataFrame:
     """Label every node with the smallest node id reachable from it.
 
-    Min-label propagation over an undirected edge list (src, dst): each round
-    every node takes the smallest label among itself and its neighbours; the
-    loop ends when no label changes. Labels are checkpointed every few rounds
-    to keep the plan short."""
+    Min-label propagation over an undirected edge list (src, dst) with
+    pointer jumping: each round every node takes the smallest label among
+    itself and its neighbours, then the label of its label. A label is
+    always a node of the same component, so the result is exact; jumping
+    makes long chains converge in a logarithmic number of rounds. The loop
+    runs until no label changes, and the labels are checkpointed every few
+    rounds to keep the plan short."""
     checkpoint_root(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     labels = nodes.select(F.col(node).alias("id"), F.col(node).alias("label")).distinct()
-    for round_no in range(max_rounds):
+    round_no = 0
+    while True:
         offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        new = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
-        if round_no % 4 == 3:
-            new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "id") \
+        stepped = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
+        jumped = stepped.join(stepped.select(F.col("id").alias("label"), F.col("label").alias("_via")), "label") \
+            .select("id", F.least("label", "_via").alias("label"))
+        round_no += 1
+        if round_no % 3 == 0:
+            jumped = jumped.checkpoint(eager=True)
+        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id") \
             .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
+        labels = jumped
         if changed == 0:
             break
     return labels.select(F.col("id").alias(node), F.col("label").alias("component_id"))
