@@ -1 +1,2 @@
-"""Column expressions shared by the jobs: value parsing, money and calendars."""
+"""Column expressions shared by the jobs: value parsing, money, calendars and
+text normalisation."""

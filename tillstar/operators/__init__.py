@@ -1 +1,2 @@
-"""Reusable relational building blocks: deduplication, keys, ranking, baskets."""
+"""Reusable relational building blocks: deduplication and versioning, dense
+keys and running totals, item-set counting and graph components."""
