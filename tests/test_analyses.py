@@ -8,7 +8,7 @@ SALES = ["monthly_revenue_by_category", "revenue_rollup_calendar", "top_products
          "yoy_growth_by_category", "discount_band_impact", "negative_margin_products", "product_return_rate",
          "channel_status_mix", "supplier_performance", "basket_size_distribution", "orders_without_lines",
          "products_never_sold", "line_price_drift", "late_arriving_lines", "order_status_transitions",
-         "order_totals", "payment_method_mix", "category_label_variants"]
+         "order_totals", "payment_method_mix", "category_label_variants", "supplier_cost_drift"]
 CUSTOMERS = ["customer_lifetime_value", "customer_cohort_retention", "monthly_active_customers",
              "repeat_purchase_rate", "customer_rfm_scores", "revenue_pareto_customers",
              "customers_without_purchases", "duplicate_customer_emails", "city_revenue",

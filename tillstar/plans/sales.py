@@ -16,6 +16,7 @@ from tillstar.functions import calendar as cal
 from tillstar.functions.money import SUM_TYPE, pct, rounded_mean, rounded_ratio
 from tillstar.functions.values import ascii_trim, parse_money
 from tillstar.operators.keys import consecutive_pairs
+from tillstar.operators.dedup import distinct_source_rows
 from tillstar.plans.model import Star
 
 
@@ -287,6 +288,32 @@ def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
                       pct("_returned", "orders").alias("return_rate_pct")).orderBy(F.desc("orders"))
 
 
+def supplier_cost_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-costing per supplier: cost changes between consecutive versions of
+    each product (both costs well-formed and different), grouped by the
+    supplier of the later version (as stored, null a group): products
+    re-costed, changes, how many raised the cost, and the mean change percent
+    rounded to 2 places half away from zero."""
+    star = Star.load(spark, folder)
+    versions = distinct_source_rows(star.extracts.products).select(
+        "product_id", "supplier", parse_money("unit_cost").alias("unit_cost"), "extracted_at", "row_no")
+    steps = consecutive_pairs(versions.select("product_id", "unit_cost", "extracted_at", "row_no"),
+                              "product_id", ["extracted_at", "row_no"], "unit_cost") \
+        .join(versions.select("product_id", "extracted_at", "row_no", "supplier"),
+              ["product_id", "extracted_at", "row_no"])
+    changes = steps.where(F.col("from_unit_cost").isNotNull() & F.col("unit_cost").isNotNull()
+                          & (F.col("from_unit_cost") != F.col("unit_cost")))
+    change_pct = rounded_ratio(F.col("unit_cost") - F.col("from_unit_cost"), F.col("from_unit_cost"),
+                               100, 6, "decimal(20,6)")
+    agg = changes.groupBy("supplier").agg(
+        F.count_distinct("product_id").alias("products_recosted"), F.count(F.lit(1)).alias("cost_changes"),
+        F.count_if(F.col("unit_cost") > F.col("from_unit_cost")).alias("cost_increases"),
+        F.sum(change_pct).alias("_sum_pct"))
+    return agg.select("supplier", "products_recosted", "cost_changes", "cost_increases",
+                      rounded_ratio("_sum_pct", "cost_changes", 1, 2, "decimal(12,2)").alias("mean_change_pct")) \
+        .orderBy(F.desc("cost_changes"))
+
+
 def category_label_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog category spellings grouped by their trimmed, case-folded form,
     with the completed lines and net revenue each canonical category holds;

@@ -164,3 +164,15 @@ SELECT lower({'trim(p.category, ' + "' ' || chr(9) || chr(10) || chr(11) || chr(
        list_sort(list(DISTINCT p.category)) AS spellings, count(*) AS products,
        CAST(coalesce(sum(pp.lines), 0) AS BIGINT) AS lines, CAST(coalesce(sum(pp.net), 0) AS {D28}) AS net_revenue
 FROM dim_product p LEFT JOIN pp USING (product_id) GROUP BY 1""")
+
+SUPPLIER_COST_DRIFT_SQL = f"""
+WITH v AS (SELECT DISTINCT product_id, supplier, {dec_sql('unit_cost', 14, 4)} AS unit_cost, extracted_at, row_no
+           FROM shop_products),
+s AS (SELECT *, lag(unit_cost) OVER (PARTITION BY product_id ORDER BY extracted_at, row_no) AS from_cost,
+             row_number() OVER (PARTITION BY product_id ORDER BY extracted_at, row_no) AS n FROM v),
+c AS (SELECT *, {ratio_sql('unit_cost - from_cost', 'from_cost', 100, 6, 'DECIMAL(20,6)')} AS pct FROM s
+      WHERE n > 1 AND from_cost IS NOT NULL AND unit_cost IS NOT NULL AND from_cost <> unit_cost)
+SELECT supplier, count(DISTINCT product_id) AS products_recosted, count(*) AS cost_changes,
+       count(*) FILTER (WHERE unit_cost > from_cost) AS cost_increases,
+       {ratio_sql('sum(pct)', 'count(*)', 1, 2)} AS mean_change_pct
+FROM c GROUP BY supplier""".strip()
