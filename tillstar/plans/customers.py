@@ -165,10 +165,14 @@ def city_key(city) -> F.Column:
 
 
 def city_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Completed net revenue per city with spelling variants merged.
+    """Completed net revenue per city with spelling variants merged."""
+    return city_revenue_of(Star.load(spark, folder))
+
+
+def city_revenue_of(star: Star) -> DataFrame:
+    """Completed net revenue per city key (NFC, trimmed, lower-cased).
 
     The key is computed once per distinct city text, not per sales line."""
-    star = Star.load(spark, folder)
     cities = star.dim_customer.select("city").distinct().withColumn("city_key", city_key("city"))
     customers = star.dim_customer.select("customer_id", "city").join(cities, "city", "left") \
         .select("customer_id", "city_key")
