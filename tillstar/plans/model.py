@@ -183,8 +183,7 @@ class Star:
         orders = self.latest_order_heads.select(
             "order_id", F.col("customer_id").alias("order_customer_id"),
             parse_date("order_date").alias("order_date"),
-            F.col("status"), F.col("channel"),
-            F.col("extracted_at").alias("order_extracted_at"))
+            F.col("status"), F.col("channel"))
         products = self.dim_product.select(
             "product_id", F.col("unit_cost").alias("product_cost"), F.lit(True).alias("known_product"))
         lines = self.typed_lines.drop("bad_fields").withColumnRenamed("extracted_at", "line_extracted_at")
