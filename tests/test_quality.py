@@ -18,3 +18,15 @@ def test_row_count_law(spark, odd):
         rows[("skipped_orphans", "order_items")] + rows[("skipped_malformed", "order_items")]
         + rows[("built", "fact_sales")])
     assert rows[("skipped_orphans", "order_items")] > 0 and rows[("skipped_malformed", "order_items")] > 0
+
+
+def test_checks_fire_on_dirty_rows(spark, odd):
+    cast = {(r.table_name, r.column_name): r.violations for r in quality.dq_cast_failures(spark, odd).collect()}
+    assert cast[("shop_orders", "order_date")] > 0 and cast[("shop_order_lines", "quantity")] > 0
+    allowed = {r.table_name: r.violations for r in quality.dq_allowed_values(spark, odd).collect()}
+    assert allowed["dim_customer"] > 0 and allowed["dim_channel"] == 0
+    fks = {r.column_name: r.violations for r in quality.dq_foreign_keys(spark, odd).collect()}
+    assert fks["customer_id"] > 0 and fks["product_id"] > 0 and fks["date_id"] == 0 and fks["channel_id"] == 0
+    assert quality.dq_orphan_lines(spark, odd).count() > 0
+    unique = quality.dq_unique_keys(spark, odd).collect()
+    assert all(r.duplicate_keys == 0 and r.extra_rows == 0 for r in unique)
