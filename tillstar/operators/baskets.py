@@ -83,23 +83,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -
     itself and its neighbours, then the label of its label. A label is
     always a node of the same component, so the result is exact; jumping
     makes long chains converge in a logarithmic number of rounds. The loop
-    runs until no label changes, and the labels are checkpointed every few
-    rounds to keep the plan short."""
+    runs until no label changes. The edges are checkpointed once and the
+    labels every round, so no round repeats earlier work; nodes without
+    edges take no part."""
     checkpoint_root(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = nodes.select(F.col(node).alias("id"), F.col(node).alias("label")).distinct()
-    round_no = 0
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
+        .where("src <> dst").distinct().checkpoint()
+    labels = both.groupBy(F.col("src").alias("id")).agg(F.least(F.min("dst"), F.col("src")).alias("label")).checkpoint()
     while True:
-        offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        stepped = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
-        jumped = stepped.join(stepped.select(F.col("id").alias("label"), F.col("label").alias("_via")), "label") \
-            .select("id", F.least("label", "_via").alias("label"))
-        round_no += 1
-        if round_no % 3 == 0:
-            jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id") \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        offers = both.join(labels.withColumnRenamed("id", "dst"), "dst") \
+            .groupBy(F.col("src").alias("id")).agg(F.min("label").alias("offer"))
+        stepped = labels.join(offers, "id").select("id", F.col("label").alias("old"), F.least("label", "offer").alias("label"))
+        via = stepped.select(F.col("id").alias("label"), F.col("label").alias("via"))
+        labels = stepped.join(via, "label").select("id", "old", F.least("label", "via").alias("label")).checkpoint()
+        if labels.where("label <> old").isEmpty():
             break
-    return labels.select(F.col("id").alias(node), F.col("label").alias("component_id"))
+        labels = labels.select("id", "label")
+    return nodes.select(F.col(node).alias("id")).distinct().join(labels.select("id", "label"), "id", "left") \
+        .select(F.col("id").alias(node), F.coalesce("label", "id").alias("component_id"))
