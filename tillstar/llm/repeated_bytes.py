@@ -27,8 +27,9 @@ GRAM = 32
 #: An index covers the segments of whole anchors, about this many bytes of them.
 INDEX_BYTES = 1 << 17
 #: An anchor with more bytes of distinct segments has its windows counted by
-#: Spark instead, so that no task has to hold them together.
-GROUP_BYTES = 1 << 20
+#: Spark instead, so that no task has to index them together (which takes
+#: about a hundred times their size in memory).
+GROUP_BYTES = 3 << 20
 
 
 def _bytes(block: Block) -> tuple[Spans, np.ndarray]:

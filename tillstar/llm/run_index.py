@@ -21,11 +21,12 @@ def suffix_order(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """All positions sorted by the bytes from there to the end of their
     string; equal rests keep text order.
 
-    Ranks of prefixes triple in length each round. Only positions that still
-    share their rank are sorted again. Fewer than 2**21 positions."""
+    The ranked prefixes grow each round by joining the ranks of two or three
+    shorter ones, as many as one integer holds. Only positions that still
+    share their rank are sorted again."""
     n = len(data)
-    if n >= 1 << 21:
-        raise ValueError("a block of the index holds fewer than 2**21 bytes")
+    bits = n.bit_length()
+    joined = min(3, 63 // bits)
     rest = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(n)  # bytes left in the string
     depth = 8
     key = np.zeros(n + depth, dtype=np.uint64)
@@ -51,17 +52,17 @@ def suffix_order(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         active, place = active[shared], place[shared]
         if not len(active) or depth >= longest:
             break
-        key = rank[active] << 42
+        key = rank[active]
         left = rest[active]
-        for step in (1, 2):
+        for step in range(1, joined):
             after = np.minimum(active + step * depth, n - 1)
-            key |= np.where(left > step * depth, rank[after], 0) << (21 * (2 - step))
+            key = key << bits | np.where(left > step * depth, rank[after], 0)
         order = np.argsort(key)
         active, sorted_key = active[order], key[order]
         result[place] = active
-        depth *= 3
+        depth *= joined
     if len(active):  # equal rests of different strings
-        result[place] = active[np.argsort(rank[active] << 21 | active)]
+        result[place] = active[np.argsort(rank[active] << bits | active)]
     return result
 
 
