@@ -55,6 +55,8 @@ def repeated_cells(docs: DataFrame, size: int, bits: int) -> list[np.ndarray]:
         for batch in batches:
             found = [segments(*_words(block), size, GRAM).anchor for block in blocks(batch.column(0))]
             anchors = np.concatenate([*found, np.zeros(0, np.uint64)])
+            if not len(anchors):
+                continue
             for row, cells in enumerate(_cells(anchors, bits)):
                 cells = np.sort(cells)
                 third = np.zeros(len(cells), dtype=bool)  # a third count adds nothing to "at least two"
