@@ -47,8 +47,12 @@ def rows(df) -> list[tuple]:
     return sorted((tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in df.collect()), key=repr)
 
 
-def expected(found) -> list[tuple]:
-    return sorted((tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in found), key=repr)
+def same(df, found) -> None:
+    """Equal rows in any order; a failure shows only the first differences."""
+    want = sorted((tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in found), key=repr)
+    got = rows(df)
+    differences = [(a, b) for a, b in zip(got, want, strict=False) if a != b][:2]
+    assert (len(got), differences) == (len(want), [])
 
 
 def spans_sum(column: str):
@@ -67,7 +71,7 @@ def test_repeated_strings(spark, docs, monkeypatch, group_bytes):
     got = repeated_bytes.remove_repeated_strings(frame(spark, docs), length=100).select(
         "row.doc_id", (F.octet_length("kept") + spans_sum("removed")).cast("long"), spans_sum("removed"),
         (F.size("removed") / 2).cast("long"), F.sha2("kept", 256))
-    assert rows(got) == expected(plain.repeated_strings(docs, 100))
+    same(got, plain.repeated_strings(docs, 100))
 
 
 @pytest.mark.parametrize("bits", [26, 6])
@@ -75,13 +79,13 @@ def test_repeated_passages(spark, docs, bits):
     """A sketch that is far too narrow loses nothing either."""
     got = repeated_passages.remove_repeated_passages(frame(spark, docs), size=20, sketch_bits=bits).select(
         "row.doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256))
-    assert rows(got) == expected(plain.repeated_passages(docs, 20))
+    same(got, plain.repeated_passages(docs, 20))
 
 
 def test_repeated_passages_keep_the_layout_of_untouched_texts(spark):
     got = repeated_passages.remove_repeated_passages(
         frame(spark, [(1, "one\n two"), (2, None)]), size=20, keep_layout=True).select("row.doc_id", "kept")
-    assert rows(got) == [(1, "one\n two"), (2, None)]
+    same(got) == [(1, "one\n two"), (2, None)]
 
 
 @pytest.mark.parametrize("table_bytes", [decontamination.TABLE_BYTES, 700])
@@ -94,13 +98,12 @@ def test_benchmark_passages(spark, docs, monkeypatch, table_bytes):
         frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"), size=10).select(
         "row.doc_id", "n_words", spans_sum("hits"), F.size("items").cast("long"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256), F.size("hits") > 0)
-    assert rows(got) == expected(plain.benchmark_overlap(docs, items, 10))
+    assert rows(got, plain.benchmark_overlap(docs, items, 10))
 
 
 def test_license_phrases(spark, docs):
     got = licenses.detect_licenses(frame(spark, docs + [(900, "Cc-BY-nc, cc by nc; under the MIT  license")]))
-    assert rows(got.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels")) == expected(
-        plain.license_phrases(docs + [(900, "Cc-BY-nc, cc by nc; under the MIT  license")], licenses.PHRASES))
+    same(got.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels"), plain.license_phrases(docs + [(900, "Cc-BY-nc, cc by nc; under the MIT  license")], licenses.PHRASES))
 
 
 def test_license_templates():
@@ -119,8 +122,7 @@ def test_language_model(spark, docs, monkeypatch):
         monkeypatch.setattr(language_model, "HEAD_WORDS", head)
         held = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
         got = language_model.score_texts(frame(spark, docs).withColumn("held_out", held)).cache()
-        assert rows(got.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score")) == expected(
-            plain.unigram_scores(docs, 10))
+        same(got.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score"), plain.unigram_scores(docs, 10))
         assert got.where("score is null or score > 0 or isnan(score)").count() == 0
 
 
@@ -147,7 +149,7 @@ def test_archived_pages(spark):
     for size in (before, "700b"):  # whole files, and many parts that begin inside a record
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
         try:
-            assert rows(web_archives.archive_pages(df.coalesce(2))) == expected(plain.archived_pages(pages))
+            same(web_archives.archive_pages(df.coalesce(2)), plain.archived_pages(pages))
         finally:
             spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
@@ -190,7 +192,7 @@ def test_source_mix(spark, docs, monkeypatch):
 def test_quality_figures(spark, docs):
     got = quality_rules.apply_quality_rules(frame(spark, docs))
     figures = [c for c in got.columns if c != "kept"]
-    assert rows(got.select(figures)) == expected(plain.quality_figures(docs))
+    same(got.select(figures), plain.quality_figures(docs))
     assert got.where("base_failed and kept").count() == 0
 
 
@@ -201,7 +203,7 @@ def test_near_duplicates(spark, docs, monkeypatch, pairwise, distance):
     monkeypatch.setattr(near_duplicates, "PAIRWISE", pairwise)
     got = near_duplicates.near_duplicate_groups(frame(spark, docs), 3, distance).select(
         "row.doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")), "component_id")
-    assert rows(got) == expected(plain.near_duplicates(docs, 3, distance))
+    same(got, plain.near_duplicates(docs, 3, distance))
 
 
 def test_links_among_close_fingerprints(spark, monkeypatch):
@@ -232,8 +234,7 @@ def test_one_document_of_each_group_stays(spark):
     df = frame(spark, docs)
     got = near_duplicates.one_per_group(df)
     assert got.columns == df.columns
-    assert rows(got.select("doc_id", "text")) == expected(
-        [(2, "a b c"), (4, "other words here"), (None, None), (2, "third text now")])
+    same(got.select("doc_id", "text"), [(2, "a b c"), (4, "other words here"), (None, None), (2, "third text now")])
 
 
 def test_empty_tables(spark):
