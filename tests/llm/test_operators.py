@@ -85,7 +85,7 @@ def test_repeated_passages(spark, docs, bits):
 def test_repeated_passages_keep_the_layout_of_untouched_texts(spark):
     got = repeated_passages.remove_repeated_passages(
         frame(spark, [(1, "one\n two"), (2, None)]), size=20, keep_layout=True).select("row.doc_id", "kept")
-    same(got) == [(1, "one\n two"), (2, None)]
+    same(got, [(1, "one\n two"), (2, None)])
 
 
 @pytest.mark.parametrize("table_bytes", [decontamination.TABLE_BYTES, 700])
@@ -98,12 +98,13 @@ def test_benchmark_passages(spark, docs, monkeypatch, table_bytes):
         frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"), size=10).select(
         "row.doc_id", "n_words", spans_sum("hits"), F.size("items").cast("long"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256), F.size("hits") > 0)
-    assert rows(got, plain.benchmark_overlap(docs, items, 10))
+    same(got, plain.benchmark_overlap(docs, items, 10))
 
 
 def test_license_phrases(spark, docs):
     got = licenses.detect_licenses(frame(spark, docs + [(900, "Cc-BY-nc, cc by nc; under the MIT  license")]))
-    same(got.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels"), plain.license_phrases(docs + [(900, "Cc-BY-nc, cc by nc; under the MIT  license")], licenses.PHRASES))
+    same(got.select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels"),
+         plain.license_phrases(docs + [(900, "Cc-BY-nc, cc by nc; under the MIT  license")], licenses.PHRASES))
 
 
 def test_license_templates():
@@ -122,7 +123,8 @@ def test_language_model(spark, docs, monkeypatch):
         monkeypatch.setattr(language_model, "HEAD_WORDS", head)
         held = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
         got = language_model.score_texts(frame(spark, docs).withColumn("held_out", held)).cache()
-        same(got.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score"), plain.unigram_scores(docs, 10))
+        same(got.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score"),
+             plain.unigram_scores(docs, 10))
         assert got.where("score is null or score > 0 or isnan(score)").count() == 0
 
 

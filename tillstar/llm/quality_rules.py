@@ -111,5 +111,8 @@ def apply_quality_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_wo
     for rule in ordered_rules(stats, rules, sample_rows):
         rejected = rejected.when(F.expr(rule.rejects), True)
     figures = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    return stats.withColumn("base_failed", F.expr(f"n_words < {int(min_words)} or 100 * n_repeat_words > 50 * n_words")) \
+    # Stored, since a filter on the verdict would otherwise be pushed into the
+    # figures and split a text anew for each of its words.
+    judged = stats.withColumn("base_failed", F.expr(f"n_words < {int(min_words)} or 100 * n_repeat_words > 50 * n_words")) \
         .select(*figures, F.isnull(rejected.otherwise(None)).alias("kept"))
+    return stored(judged, "quality-verdicts")

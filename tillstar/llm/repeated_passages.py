@@ -184,7 +184,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 35, sketch_bits: int =
         lambda batches: _window_rows(batches, size), "anchor long, content long, copies long, offset int, window long")
     hits = repeats.whole(repeated.where("variants = 1"), size) \
         .unionByName(repeats.repeated_windows(stored(windows, "word-windows"), size))
-    schema = docs.select("row", F.lit("").alias("kept"), F.lit(0).cast("long").alias("n_words"),
+    schema = docs.select("row", F.lit(None).cast("string").alias("kept"), F.lit(0).cast("long").alias("n_words"),
                          F.lit(0).cast("long").alias("n_removed")).schema
     return repeats.with_spans(docs, found, hits).select("row", "text", "spans").mapInArrow(
         lambda batches: _keep_words(batches, keep_layout), schema)

@@ -136,7 +136,7 @@ def train(texts: list[str], labels: list[int], steps: int = 150, dimensions: int
     return model
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000, most_chars: int = 20_000) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 1500, most_chars: int = 20_000) -> Model:
     """Train on at most ``sample_rows`` labelled texts of each class, of at
     most ``most_chars`` characters. ``labels`` has ``doc_id`` and ``toxic``."""
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)") \
