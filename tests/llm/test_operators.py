@@ -249,3 +249,18 @@ def test_empty_tables(spark):
                near_duplicates.near_duplicate_groups(empty), near_duplicates.one_per_group(empty),
                web_archives.archive_pages(pages)):
         assert df.count() == 0
+
+
+def test_toxicity_on_unseen_words(spark):
+    """Made-up words stand for insults; the scored texts use new endings."""
+    from tillstar.llm import toxicity
+    rng = random.Random(8)
+
+    def sample(bad: bool, ends: str) -> str:
+        return " ".join([text(rng, 40), *(["zorkvex" + rng.choice(ends) for _ in range(3)] if bad else []), text(rng, 5)])
+
+    model = toxicity.train([sample(i % 2 == 0, "abc") for i in range(120)] + [None], [(i + 1) % 2 for i in range(121)])
+    docs = [(i, sample(i % 2 == 0, "xyz")) for i in range(60)] + [(None, None), (98, "")]
+    got = toxicity.score_toxicity(frame(spark, docs), model).select("row.doc_id", "score").collect()
+    assert len(got) == len(docs) and all(0 <= r["score"] <= 1 for r in got)
+    assert sum((r["score"] >= 0.5) == (r["doc_id"] % 2 == 0) for r in got if r["doc_id"] is not None and r["doc_id"] < 60) >= 57
