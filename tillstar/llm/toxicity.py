@@ -141,12 +141,13 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 1500, most_chars:
     most ``most_chars`` characters. ``labels`` has ``doc_id`` and ``toxic``."""
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)") \
         .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = docs.select("doc_id", "text").where(F.length("text") <= most_chars).join(known, "doc_id")
+    texts = docs.select("doc_id", "text").where(F.length("text") <= most_chars)
+    chosen = texts.select("doc_id").join(known, "doc_id")
     rows = []
     for label in (0, 1):
         order = chosen.where(F.col("toxic") == label).select("doc_id").distinct() \
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-        rows += [(r["text"], label) for r in chosen.join(order, "doc_id").groupBy("doc_id").agg(
+        rows += [(r["text"], label) for r in texts.join(F.broadcast(order), "doc_id").groupBy("doc_id").agg(
             F.min("text").alias("text")).orderBy(F.xxhash64("doc_id"), "doc_id").collect()]
     return train([text for text, _ in rows], [label for _, label in rows])
 
