@@ -1,10 +1,11 @@
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import fixtures
-from tillstar.plans import warehouse
+from tillstar.plans import kpis, warehouse
 from tillstar.plans.model import Star
 
 
@@ -169,3 +170,43 @@ def test_more_gate_refusals(spark, scratch, change):
                                                         products=products)), scratch)
     assert not any(r.loaded for r in out.collect())
     assert warehouse.published_version(spark, scratch) is None
+
+
+def test_clean_extracts_leave_an_empty_quarantine(spark, scratch):
+    star = Star(fixtures.extracts(spark, lines=fixtures.LINES[:7]))
+    out = warehouse.quarantine_refresh(star, scratch)
+    assert set(counts(out, "quarantined_rows").values()) == {0}
+    assert counts(out, "loaded_rows")["fact_sales"] == 7
+
+
+def test_refresh_without_any_known_order(spark, scratch):
+    out = warehouse.full_refresh(Star(fixtures.extracts(spark, lines=fixtures.LINES[7:])), scratch)
+    assert counts(out)["fact_sales"] == 0
+    assert warehouse.read_warehouse(spark, scratch)["fact_sales"].count() == 0
+
+
+def test_held_lines_keep_their_whole_source_row(spark):
+    customers = [(*fixtures.CUSTOMERS[0][:5], "VIP", "2020-03-01"), *fixtures.CUSTOMERS[1:]]
+    _, held = warehouse.quarantine_split(Star(fixtures.extracts(spark, customers=customers)))
+    row = json.loads(held.where("table_name = 'fact_sales' and row_no = 200").first().source_row)
+    assert (row["quantity"], row["unit_price"], row["discount"]) == ("3", "19.99", "0.05")
+
+
+def test_published_warehouse_answers_the_kpis_alike(spark, scratch):
+    star = Star(fixtures.extracts(spark))
+    warehouse.full_refresh(star, scratch)
+    published = warehouse.PublishedStar(spark, scratch)
+    for name, build in kpis.REPORTS.items():
+        assert build(published, "completed", 10).collect() == build(star, "completed", 10).collect(), name
+    plan = published.completed._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(status_slice" in plan
+
+
+def test_csv_extracts_load_by_header(spark, scratch):
+    extracts = fixtures.extracts(spark)
+    names = {"customers": "shop_customers", "products": "shop_products", "orders": "shop_orders",
+             "order_items": "shop_order_lines"}
+    for name, df in extracts.by_name().items():
+        warehouse.export_csv(df, f"{scratch}/{names[name]}.csv", df.columns[::-1])
+    loaded = warehouse.load_from_csv(spark, scratch)
+    assert loaded.exceptAll(Star(extracts).fact_sales.select(loaded.columns)).isEmpty() and loaded.count() == 7

@@ -6,8 +6,8 @@ pairs. The frequent pair table is small: every order with ``k`` qualifying
 items contributes at most ``k*(k-1)/2`` pair occurrences and a frequent pair
 needs ``threshold`` of them, so there are at most ``sum_orders C(k,2) /
 threshold`` frequent pairs (mean pairs per order divided by the minimum
-support fraction). It is still counted before it is broadcast. Pair
-generation is an equi-join on the order id; adaptive execution splits an
+support fraction). Adaptive execution broadcasts it when its measured size is
+small. Pair generation is an equi-join on the order id; adaptive execution splits an
 unusually large basket across tasks.
 """
 
@@ -46,31 +46,20 @@ def frequent_pairs(b: DataFrame, threshold: float, basket: str = "order_id",
     return items, pairs
 
 
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows
-    (counted, not estimated); otherwise left to a shuffled join."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def frequent_triples(b: DataFrame, pairs: DataFrame, threshold: float, basket: str = "order_id",
                      item: str = "product_id") -> DataFrame:
     """Frequent triples (a < b < c) whose three sub-pairs are all frequent.
 
-    The frequent pairs are materialised once (reliable checkpoint) and
-    broadcast only after counting them."""
+    The frequent pairs are materialised once (reliable checkpoint)."""
     checkpoint_root(b.sparkSession)
     frequent = pairs.select("a", "b").checkpoint(eager=True)
-    small = broadcast_if_small(frequent)
     occ = pair_occurrences(b.join(frequent.select(F.col("a").alias(item)).unionByName(
         frequent.select(F.col("b").alias(item))).distinct(), item, "left_semi"), basket, item) \
-        .join(small, ["a", "b"], "left_semi")
+        .join(frequent, ["a", "b"], "left_semi")
     ab = occ.select(basket, "a", "b")
     ac = occ.select(basket, "a", F.col("b").alias("c"))
     cand = ab.join(ac, [basket, "a"]).where(F.col("b") < F.col("c"))
-    closing = small.select(F.col("a").alias("b"), F.col("b").alias("c"))
+    closing = frequent.select(F.col("a").alias("b"), F.col("b").alias("c"))
     return cand.join(closing, ["b", "c"], "left_semi").groupBy("a", "b", "c") \
         .agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= F.lit(threshold))
 

@@ -107,6 +107,10 @@ def line_measures(quantity: Column, unit_price: Column, unit_cost: Column, disco
             cogs.alias("cogs"), margin.alias("gross_margin")]
 
 
+#: Parts into which the lines of one product are split for the product lookup.
+PRODUCT_SALTS = 16
+
+
 class Star:
     """Lazily built dimensions and fact over one set of extracts.
 
@@ -187,7 +191,10 @@ class Star:
         products = self.dim_product.select(
             "product_id", F.col("unit_cost").alias("product_cost"), F.lit(True).alias("known_product"))
         lines = self.typed_lines.drop("bad_fields").withColumnRenamed("extracted_at", "line_extracted_at")
-        joined = lines.join(orders, "order_id").join(products, "product_id", "left")
+        # A best-seller holds a large share of the lines: its lines meet copies of its one product row.
+        lines = lines.withColumn("salt", F.pmod(F.xxhash64("row_no"), F.lit(PRODUCT_SALTS)).cast("int"))
+        products = products.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_SALTS - 1))))
+        joined = lines.join(orders, "order_id").join(products, ["product_id", "salt"], "left").drop("salt")
         known = F.coalesce(F.col("known_product"), F.lit(False))
         ok = (F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
               & F.col("discount").isNotNull() & F.col("order_date").isNotNull()

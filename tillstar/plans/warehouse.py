@@ -35,10 +35,14 @@ from tillstar.operators.keys import dense_sequence
 from tillstar.plans import kpis, quality
 from tillstar.plans.model import Star, products_to_dim
 from tillstar.session import fresh_run_folder
+from tillstar.sources.extracts import CSV_OPTIONS, load_extracts, read_csv
 
 log = logging.getLogger("tillstar.warehouse")
 
 SLICE = "status_slice"
+#: Declared, since a table without rows has no files to infer a schema from.
+STORED_FACT = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in schemas.FACT_SALES)}, {SLICE} string"
+QUARANTINE = "reason string, row_no long, source_row string, table_name string"
 
 
 # -- status slices ---------------------------------------------------------------
@@ -79,7 +83,7 @@ def write_fact(fact: DataFrame, path: str, num_partitions: int | None = None) ->
 def read_fact(spark: SparkSession, path: str, status: str | None = None, any_status: bool = True) -> DataFrame:
     """Read a fact written by :func:`write_fact`; with ``any_status=False`` only
     the slice of ``status`` is read (partition pruning)."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(STORED_FACT).parquet(path)
     if not any_status:
         df = df.where(F.col(SLICE) == slice_of(status))
     return df.select(*schemas.FACT_COLUMNS)
@@ -182,7 +186,7 @@ def _write_tables(spark: SparkSession, root: str, version: str, tables: dict[str
         path = table_path(root, version, name)
         if name == "fact_sales":
             write_fact(tables[name], path)
-            counts[name] = spark.read.parquet(path).count()
+            counts[name] = read_fact(spark, path).count()
         else:
             tables[name].write.mode("errorifexists").parquet(path)
             counts[name] = spark.read.parquet(path).count()
@@ -218,6 +222,11 @@ def full_refresh(star: Star, root: str, stop_after: int | None = None) -> DataFr
                                  "table_name string, rows long, loaded boolean")
 
 
+def source_row(columns: list[str]) -> Column:
+    """The whole source row as JSON, nulls included."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("source_row")
+
+
 def quarantine_split(star: Star) -> tuple[dict[str, DataFrame], DataFrame]:
     """The five tables with bad rows held back, and the held-back rows.
 
@@ -249,20 +258,20 @@ def quarantine_split(star: Star) -> tuple[dict[str, DataFrame], DataFrame]:
                    .when(~F.col("well_formed"), F.lit("malformed value")))
     skipped = lines.join(cand, "row_no", "left").where(F.col("well_formed").isNull() | ~F.col("well_formed")) \
         .select(F.lit("fact_sales").alias("table_name"), line_reason.alias("reason"), "row_no",
-                F.to_json(F.struct(*lines.columns)).alias("source_row"))
-    held_lines = checked.where(F.col("_c_ok").isNull() | F.col("_p_ok").isNull()).select(
-        F.lit("fact_sales").alias("table_name"),
-        F.when(F.col("_c_ok").isNull(), F.lit("customer held back or absent"))
-        .otherwise(F.lit("product held back or absent")).alias("reason"), "row_no",
-        F.to_json(F.struct("order_id", "order_item_id", "product_id", "customer_id", "row_no")).alias("source_row"))
+                source_row(lines.columns))
+    held = checked.where(F.col("_c_ok").isNull() | F.col("_p_ok").isNull()).select(
+        "row_no", F.when(F.col("_c_ok").isNull(), F.lit("customer held back or absent"))
+        .otherwise(F.lit("product held back or absent")).alias("reason"))
+    held_lines = lines.join(held, "row_no").select(
+        F.lit("fact_sales").alias("table_name"), "reason", "row_no", source_row(lines.columns))
     latest_customers = latest_version(star.extracts.customers, "customer_id")
     held_customers = latest_customers.join(customers.where(bad_customer).select("customer_id"), "customer_id") \
         .select(F.lit("dim_customer").alias("table_name"), F.lit("null name or segment outside allowed").alias("reason"),
-                "row_no", F.to_json(F.struct(*latest_customers.columns)).alias("source_row"))
+                "row_no", source_row(latest_customers.columns))
     held_products = products.withColumn("unit_cost_typed", parse_money("unit_cost")).where(
         F.col("product_name").isNull() | F.col("category").isNull() | F.col("unit_cost_typed").isNull()
     ).select(F.lit("dim_product").alias("table_name"), F.lit("null name or category or malformed cost").alias("reason"),
-             "row_no", F.to_json(F.struct(*products.columns)).alias("source_row"))
+             "row_no", source_row(products.columns))
     quarantine = reduce(lambda a, b: a.unionByName(b), [held_customers, held_products, skipped, held_lines])
     tables = {"dim_date": star.dim_date, "dim_customer": good_customers, "dim_product": good_products,
               "dim_channel": star.dim_channel, "fact_sales": fact}
@@ -280,7 +289,7 @@ def quarantine_refresh(star: Star, root: str, stop_after: int | None = None) ->
     quarantine.write.mode("errorifexists").partitionBy("table_name").parquet(qpath)
     counts = _write_tables(spark, root, version, tables, stop_after)
     publish(spark, root, version)
-    held = {r.table_name: r["count"] for r in spark.read.parquet(qpath).groupBy("table_name").count().collect()}
+    held = {r.table_name: r["count"] for r in spark.read.schema(QUARANTINE).parquet(qpath).groupBy("table_name").count().collect()}
     return spark.createDataFrame([(t, counts[t], held.get(t, 0)) for t in schemas.WAREHOUSE_TABLES],
                                  "table_name string, loaded_rows long, quarantined_rows long")
 
@@ -364,10 +373,6 @@ def fact_partitioned_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- CSV export ------------------------------------------------------------------------------
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8",
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
-
 def export_csv(df: DataFrame, path: str, columns: list[str]) -> None:
     """Write ``columns`` in this order as headered UTF-8 CSV into ``path``,
     which must not exist yet (each export gets its own folder, so nothing
@@ -377,10 +382,8 @@ def export_csv(df: DataFrame, path: str, columns: list[str]) -> None:
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read headered CSV as text and select ``columns`` by header name.
-
-    ``multiLine`` keeps quoted line breaks inside one record."""
-    df = spark.read.options(**CSV_OPTIONS, multiLine="true").csv(path)
+    """Read headered CSV as text and select ``columns`` by header name."""
+    df = read_csv(spark, path)
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks column(s): {', '.join(missing)}")
@@ -411,6 +414,66 @@ def csv_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return csv_roundtrip(Star.load(spark, folder), fresh_run_folder(spark, "csv-export"))
 
 
+def load_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a new warehouse from four headered CSV extracts in ``folder``, bad
+    rows set aside, and return the sales fact as published."""
+    root = fresh_run_folder(spark, "warehouse")
+    quarantine_refresh(Star(load_extracts(spark, folder, "csv")), root)
+    return read_warehouse(spark, root)["fact_sales"].select(
+        "order_id", "order_item_id", "date_id", "customer_id", "product_id", "channel_id", "quantity", "unit_cost",
+        "net_revenue", "gross_margin", "status")
+
+
+# -- KPIs of the published warehouse ---------------------------------------------------------
+
+class PublishedStar(Star):
+    """The latest published warehouse under ``root`` as a star, so that every
+    report can run on it without the extracts. Sales of one status are read
+    from their slice of the fact alone."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        version = published_version(spark, root)
+        if version is None:
+            raise ValueError(f"no published warehouse in {root}")
+        self.spark = spark
+        self._fact = table_path(root, version, "fact_sales")
+        for name in schemas.WAREHOUSE_TABLES:
+            if name != "fact_sales":
+                self.__dict__[name] = spark.read.parquet(table_path(root, version, name))
+        self.__dict__["fact_sales"] = read_fact(spark, self._fact)
+        self.__dict__["sales_lines"] = self._dated(self.fact_sales)
+        self.__dict__["completed"] = self.sales_with_status(kpis.COMPLETED)
+
+    @staticmethod
+    def _dated(fact: DataFrame) -> DataFrame:
+        return fact.withColumn("order_date", F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"))
+
+    def sales_with_status(self, status: str | None) -> DataFrame:
+        if status is None:
+            return self.sales_lines
+        return self._dated(read_fact(self.spark, self._fact, status, any_status=False))
+
+
+#: The revenue column of the KPIs that do not call it ``net_revenue``.
+REVENUE_COLUMNS = {"kpi_revenue_overview": "total_net_revenue", "kpi_top_customers": "lifetime_value",
+                   "kpi_order_status": "gross_revenue_at_risk"}
+
+
+def kpi_totals(star: Star, status: str = kpis.COMPLETED, n: int = 10) -> DataFrame:
+    """Rows and total revenue of each KPI, to reconcile the reports."""
+    return reduce(DataFrame.unionByName, [
+        build(star, status, n).agg(F.count(F.lit(1)).alias("rows"), F.sum(
+            REVENUE_COLUMNS.get(name, "net_revenue")).cast("decimal(28,4)").alias("revenue"))
+        .select(F.lit(name).alias("kpi"), "rows", "revenue") for name, build in kpis.REPORTS.items()])
+
+
+def kpis_from_published_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the warehouse, then answer the ten KPIs from its tables alone."""
+    root = fresh_run_folder(spark, "warehouse")
+    quarantine_refresh(Star.load(spark, folder), root)
+    return kpi_totals(PublishedStar(spark, root))
+
+
 # -- KPI report bundle -------------------------------------------------------------------------
 
 def report_bundle(star: Star, root: str, status: str = kpis.COMPLETED, n: int = 10) -> DataFrame:

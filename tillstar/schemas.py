@@ -68,10 +68,14 @@ DIM_DATE = _schema([
 DIM_CUSTOMER_COLUMNS = ["customer_id", "first_name", "last_name", "full_name", "email", "city", "segment"]
 DIM_PRODUCT_COLUMNS = ["product_id", "product_name", "category", "unit_cost", "supplier"]
 DIM_CHANNEL_COLUMNS = ["channel_id", "channel_name", "channel_type"]
-FACT_COLUMNS = [
-    "sale_id", "order_id", "order_item_id", "date_id", "customer_id", "product_id",
-    "channel_id", "quantity", "unit_price", "unit_cost", "discount", "gross_revenue",
-    "net_revenue", "cogs", "gross_margin", "status"]
+FACT_SALES = _schema([
+    ("sale_id", T.LongType()), ("order_id", T.LongType()), ("order_item_id", T.LongType()),
+    ("date_id", T.IntegerType()), ("customer_id", T.LongType()), ("product_id", T.LongType()),
+    ("channel_id", T.IntegerType()), ("quantity", T.IntegerType()), ("unit_price", T.DecimalType(14, 4)),
+    ("unit_cost", T.DecimalType(14, 4)), ("discount", T.DecimalType(5, 4)), ("gross_revenue", T.DecimalType(18, 4)),
+    ("net_revenue", T.DecimalType(18, 4)), ("cogs", T.DecimalType(18, 4)), ("gross_margin", T.DecimalType(18, 4)),
+    ("status", T.StringType())])
+FACT_COLUMNS = FACT_SALES.names
 
 #: Required (NOT NULL) columns of the warehouse tables.
 REQUIRED = {

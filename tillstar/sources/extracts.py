@@ -33,6 +33,15 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "extract",
                       .cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headered CSV as text columns; quoted line breaks stay inside a record."""
+    return spark.read.options(**CSV_OPTIONS, multiLine="true").csv(path)
+
+
 def defaulted_columns(df: DataFrame, name: str) -> tuple[str, ...]:
     """``extract.column`` for each declared default the table needs."""
     stem = schemas.SOURCES[name][0]
@@ -63,11 +72,21 @@ class Extracts:
 
 def load_extracts(spark: SparkSession, folder: str, fmt: str = "parquet") -> Extracts:
     """Read ``shop_customers``, ``shop_products``, ``shop_orders`` and
-    ``shop_order_lines`` from ``folder``."""
+    ``shop_order_lines``, each with its format as suffix, from ``folder``.
+
+    CSV extracts (``fmt="csv"``) have a header and any order of columns. CSV
+    cannot tell null from empty: a blank text field is empty text, a blank id
+    null."""
     frames, defaulted = {}, ()
     for name, (stem, schema, _key) in schemas.SOURCES.items():
-        suffix = f".{fmt}" if fmt == "parquet" else ""
-        raw = spark.read.format(fmt).load(f"{folder.rstrip('/')}/{stem}{suffix}")
+        path = f"{folder.rstrip('/')}/{stem}.{fmt}"
+        if fmt == "csv":
+            raw = read_csv(spark, path)
+            text = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+            raw = raw.select([F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) if c in text else F.col(f"`{c}`")
+                              for c in raw.columns])
+        else:
+            raw = spark.read.format(fmt).load(path)
         defaulted += defaulted_columns(raw, name)
         frames[name] = conform(raw, schema, stem, schemas.COLUMN_DEFAULTS.get(stem))
     return Extracts(**frames, defaulted=defaulted)
