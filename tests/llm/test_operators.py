@@ -137,6 +137,35 @@ def test_class_model_learns_word_order(spark):
     assert score > 0.85 * base
 
 
+def test_class_model_clusters_rare_words(spark):
+    """Made-up sentences that go round six sets of 500 equally rare words."""
+    rng = random.Random(6)
+    docs = [(i, " ".join(f"w{k % 6}x{rng.randrange(500)}" for k in range(60))) for i in range(1500)]
+    got = language_model.score_texts(frame(spark, docs).withColumn("held_out", F.col("doc_id") % 10 == 0))
+    base, score = got.where("held_out").agg(F.sum("base_score"), F.sum("score")).first()
+    assert score > 0.85 * base
+
+
+def test_best_classes_are_the_most_likely():
+    import numpy as np
+    rng = np.random.default_rng(1)
+    classes, words = 4, 12
+    for _ in range(20):
+        text, of = rng.integers(0, words, 200), rng.integers(0, classes + 2, words)
+        pairs = np.zeros((words, words))
+        np.add.at(pairs, (text, np.roll(text, -1)), 1)
+
+        def joint(of, pairs=pairs):
+            one = np.eye(classes + 2)[of]
+            return one.T @ pairs @ one
+
+        one = np.eye(classes + 2)[of]
+        best = language_model.best_classes(joint(of), classes, of, pairs @ one, pairs.T @ one, np.diag(pairs))
+        for word in range(words):
+            found = [language_model.likelihood(joint(np.where(np.arange(words) == word, k, of))) for k in range(classes)]
+            assert found[best[word]] == pytest.approx(max(found), abs=1e-6)
+
+
 def test_archived_pages(spark):
     """Payloads that hold the record magic and whole headers, made up here."""
     fake = "WARC/1.0\r\nContent-Length: 5\r\n\r\nhello\r\n\r\nWARC/1.0\r\n"
