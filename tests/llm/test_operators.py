@@ -166,6 +166,20 @@ def test_best_classes_are_the_most_likely():
             assert found[best[word]] == pytest.approx(max(found), abs=1e-6)
 
 
+def test_unseen_words_score_alike_at_any_table_size(spark, monkeypatch):
+    """An unseen word is about as likely as under the unigram model, whether
+    the table holds all words, some or none."""
+    rng = random.Random(9)
+    train = [(i, text(rng, 80)) for i in range(60)]
+    df = frame(spark, [*train, *((1000 + i, "Unseen" + "q" * i) for i in range(5))]).withColumn("held_out", F.col("doc_id") >= 1000)
+    found = []
+    for head in (1 << 19, 300, 0):
+        monkeypatch.setattr(language_model, "HEAD_WORDS", head)
+        found.append(rows(language_model.score_texts(df).select("doc_id", "base_score", "score")))
+    assert found[0] == found[1] == found[2]
+    assert all(abs(score - base) < 1 for doc, base, score in found[0] if doc >= 1000)
+
+
 def test_archived_pages(spark):
     """Payloads that hold the record magic and whole headers, made up here."""
     fake = "WARC/1.0\r\nContent-Length: 5\r\n\r\nhello\r\n\r\nWARC/1.0\r\n"

@@ -357,14 +357,14 @@ def move_words(training: DataFrame, classes, joint, movable: int, parts: int) ->
 
 def cluster(training: DataFrame, movable: int, tokens_: int) -> tuple[np.ndarray, np.ndarray]:
     """The class of each rank, and how often each class follows each other one.
-    Words seen once have the last class but one."""
+    Words seen once and unseen ones have the last class but one."""
     context = training.sparkSession.sparkContext
     classes = max(CLASSES, round(CLASS_GROWTH * movable ** (1 / 3)))
     first = min(movable, max(FIRST_WORDS, 4 * classes))
     pairs = count_pairs(training, context.broadcast(np.minimum(np.arange(movable + 2), first)), first + 1)
     of = np.full(movable + 2, classes + 1, np.int32)  # the last class is for words that have none yet
     of[:first] = exchange(pairs, first, classes)[:first]
-    of[movable] = classes
+    of[movable:] = classes
     best = -np.inf
     for n in range(ROUNDS + 1):
         shared = context.broadcast(of)
