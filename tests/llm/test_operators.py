@@ -234,6 +234,16 @@ def test_source_mix(spark, docs, monkeypatch):
         assert abs(sum(r[4] for r in first if r[2] == size) - target) <= 16 * 6
 
 
+def test_sparse_sources_get_their_target(spark, monkeypatch):
+    """Two made-up sources with about one short text a shard, beside a large one."""
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 500)
+    docs = [(i, "a " * 100, "large") for i in range(500)] + [(1000 + i, "b " * 5, "short") for i in range(100)] \
+        + [(2000 + i, "c " * 40, "sparse") for i in range(100)]
+    mixed = mixing.mix_sources(spark.createDataFrame(docs, "doc_id long, text string, source string"))
+    for size, target, taken in mixed.groupBy("source_size", "target").agg(F.sum("taken")).collect():
+        assert abs(taken - target) <= 64, size
+
+
 def test_quality_figures(spark, docs):
     got = quality_rules.apply_quality_rules(frame(spark, docs))
     figures = [c for c in got.columns if c != "kept"]

@@ -1,8 +1,7 @@
 """Mix sources to target weights by Sainte-Lague apportionment.
 
 The words of each source lie end to end in seeded order and are cut into
-blocks of equal size. Within each shard the blocks to take are given to the
-sources one by one, each to the source with the highest quotient of its target
+blocks of equal size. The blocks to take are given to the sources one by one, each to the source with the highest quotient of its target
 and an odd number (1, 3, 5 ... for its first, second, third block). A source
 that gets more blocks than it has repeats all of them; the rest is spread
 evenly from a seeded start.
@@ -13,14 +12,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.tables import stored
 
-#: Words of one shard; their number grows with the corpus, so that the running
-#: sums of a source stay small.
+#: Words of one shard. The shards of a source lie end to end; their number grows
+#: with the corpus, so that no task has to sum up a whole source.
 SHARD_WORDS = 4_000_000
 
 
@@ -90,28 +88,22 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
         .orderBy(F.col("source").asc_nulls_last()).collect()  # one row per source of the mix
     sizes = [r["source_size"] for r in sources]
     targets = source_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share, most)
+    blocks = -(-np.array(sizes, dtype=np.int64) // block_words)
+    quotas = highest_quotients(targets, round(targets.sum() / block_words), np.floor(most * blocks).astype(np.int64))
     named = docs.sparkSession.createDataFrame(
-        [(r["source"], r["source_size"], float(t), i) for i, (r, t) in enumerate(zip(sources, targets, strict=True))],
-        "source string, source_size long, target double, number int")
+        [(r["source"], r["source_size"], float(targets[i]), i, int(blocks[i]), int(quotas[i])) for i, r in enumerate(sources)],
+        "source string, source_size long, target double, number int, blocks long, quota long")
     shards = -(-sum(sizes) // SHARD_WORDS) or 1
     key = ["shard", "number"]
     sharded = sized.join(named.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))) \
         .withColumn("shard", F.pmod(F.xxhash64("place"), F.lit(shards)).cast("int"))
-
-    def apportion(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("number")
-        blocks = -(-part["words"].to_numpy() // block_words)
-        target = (part["target"] * part["words"] / part["source_size"].clip(lower=1)).to_numpy()
-        part["blocks"] = blocks
-        part["quota"] = highest_quotients(target, round(target.sum() / block_words), np.floor(most * blocks).astype(np.int64))
-        return part[["shard", "number", "blocks", "quota"]]
-
-    quotas = sharded.groupBy(*key, "target", "source_size").agg(F.sum("size").alias("words")) \
-        .groupBy("shard").applyInPandas(apportion, "shard int, number int, blocks long, quota long")
+    earlier = Window.partitionBy("number").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sharded.groupBy(*key).agg(F.sum("size").alias("words")) \
+        .select(*key, F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start"))
     end = F.sum("size").over(Window.partitionBy(*key).orderBy("place", "doc_id", "size")
                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = sharded.withColumn("end", end).join(quotas, key).withColumn(
-        "phase", F.pmod(F.xxhash64(*key, F.lit(seed)), F.greatest("blocks", F.lit(1)))) \
+    placed = sharded.withColumn("end", end).join(starts, key).withColumn("end", F.col("start") + F.col("end")) \
+        .withColumn("phase", F.pmod(F.xxhash64("number", F.lit(seed)), F.greatest("blocks", F.lit(1)))) \
         .withColumn("extra", F.expr("quota % greatest(blocks, 1)"))
 
     def chosen(block: str) -> str:
