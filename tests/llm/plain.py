@@ -150,3 +150,40 @@ def near_duplicates(docs: list[tuple], shingle: int, distance: int) -> list[tupl
         if doc_id is not None:
             least[root(x)] = min(doc_id, least.get(root(x), doc_id))
     return [(doc_id, f"{x:016x}", least.get(root(x))) for (doc_id, _), x in zip(docs, prints, strict=True)]
+
+
+def periodic_runs(words: list, periods: int, shortest: int) -> list[tuple]:
+    """Start, length and smallest period of each maximal stretch."""
+    found = []
+    for p in range(1, len(words) // periods + 1):
+        start = 0
+        while start + p < len(words):
+            end = start + p
+            while end < len(words) and words[end] == words[end - p]:
+                end += 1
+            stretch = words[start:end]
+            if len(stretch) >= max(shortest, periods * p) and not any(stretch[q:] == stretch[:-q] for q in range(1, p)):
+                found.append((start, end - start, p))
+            start = max(start + 1, end - p + 1)
+    return sorted(found, key=lambda r: (r[0], r[2]))
+
+
+def collapsed(words: list, runs: list[tuple]) -> list:
+    gone = {i for start, length, p in runs for i in range(start + p, start + length)}
+    return [w for i, w in enumerate(words) if i not in gone]
+
+
+def hard_negatives(rows: list[tuple], anchor_step: int, positives: int, negatives: int) -> list[tuple]:
+    """Over (id, vector, label) with negatives at 50 to 95 per cent of the positive's score."""
+    usable = [(i, [math.floor(256 * x) for x in v], label) for i, v, label in rows
+              if None not in (i, v, label) and all(x is not None and math.isfinite(x) for x in v)]
+    out = []
+    for anchor, vector, label in usable:
+        if anchor % anchor_step:
+            continue
+        scored = sorted((-sum(a * b for a, b in zip(vector, v, strict=False)), i, other) for i, v, other in usable)
+        own = [(i, -s) for s, i, other in scored if other == label and i != anchor][:positives]
+        for positive, score in own:
+            near = [(i, -s) for s, i, other in scored if other != label and 50 * score <= -100 * s <= 95 * score]
+            out += [(anchor, positive, k, i, score, s) for k, (i, s) in enumerate(near[:negatives], 1)]
+    return out

@@ -1,7 +1,7 @@
 """The corpus operators applied to whole tables, with a digest of each result.
 
-Every function takes the session and the folder that holds the tables as
-Parquet.
+Functions take the session and the folder that holds the tables as Parquet, or
+the documents themselves.
 """
 
 from __future__ import annotations
@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.llm.byte_tokens import decode_texts, encode_texts, read_vocabulary, vocabulary_path
 from tillstar.llm.decontamination import find_benchmark_passages
 from tillstar.llm.language_model import score_texts
 from tillstar.llm.licenses import detect_licenses
 from tillstar.llm.mixing import mix_sources
 from tillstar.llm.near_duplicates import near_duplicate_groups
+from tillstar.llm.periodic_runs import collapse_periodic_runs
 from tillstar.llm.quality_rules import apply_quality_rules
 from tillstar.llm.repeated_bytes import remove_repeated_strings
 from tillstar.llm.repeated_passages import remove_repeated_passages
@@ -93,3 +95,29 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of each document and its group of near duplicates."""
     found = near_duplicate_groups(read_table(spark, folder, "documents"), shingle=3, distance=2)
     return found.select("row.doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def periodic_run_figures(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in each document: their number, the longest one,
+    and digests of all runs and of the text with one period of each."""
+    found = collapse_periodic_runs(docs, periods=4, shortest=6)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    length, period = F.col("longest.length"), -F.col("longest.shorter")
+    return found.withColumn("longest", longest).select(
+        "row.doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"),
+        length.alias("length"), period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("kept").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of each document, and the bytes that they decode to."""
+    vocabulary = read_vocabulary(vocabulary_path())
+    encoded = encode_texts(read_table(spark, folder, "documents"), vocabulary)
+    figures = F.struct(F.col("row.doc_id").alias("doc_id"), F.expr("octet_length(ids) div 4").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"))
+    decoded = decode_texts(encoded.select(figures.alias("row"), "ids"), vocabulary)
+    return decoded.select("row.*", F.sha2("decoded", 256).alias("decoded_sha256"))
