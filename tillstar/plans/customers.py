@@ -13,7 +13,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -194,3 +194,19 @@ def customer_segment_migration(spark: SparkSession, folder: str) -> DataFrame:
     return changes.groupBy("from_segment", F.col("segment").alias("to_segment")).agg(
         F.count_distinct("customer_id").alias("customers"), F.count(F.lit(1)).alias("changes")
     ).orderBy(F.desc("changes"))
+
+
+def reactivations(star: Star, gap_days: int = 180) -> DataFrame:
+    """Customers who bought again more than ``gap_days`` days after their last
+    purchase date, per month of return, with what they bought on that day.
+    Purchases of a day are summed first, so a customer has one row a day."""
+    days = star.completed.groupBy("customer_id", "order_date").agg(F.sum("net_revenue").alias("net"))
+    before = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    returns = days.withColumn("_gap", F.datediff("order_date", before)).where(F.col("_gap") > gap_days)
+    return returns.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
+        F.count_distinct("customer_id").alias("reactivated_customers"), _sum("net", "net_revenue")).orderBy("year", "month")
+
+
+def customer_reactivation(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers won back after 180 days without a completed purchase."""
+    return reactivations(Star.load(spark, folder))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.dedup import distinct_source_rows, first_version, latest_version
 from tillstar.plans.model import Star, build_dim_customer, build_dim_product
+from tillstar.plans.upkeep import GrowingWarehouse
 from tillstar.plans.warehouse import publish, published_version
 from tillstar.session import fresh_run_folder
 from tillstar.sources.extracts import Extracts
@@ -181,7 +182,6 @@ def fact_status_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 INCREMENTAL_COLUMNS = ["row_no", "order_id", "order_item_id", "date_id", "customer_id", "product_id",
                        "channel_id", "quantity", "unit_cost", "net_revenue", "gross_margin", "status"]
-_STATE = ["lines", "orders", "products", "fact"]
 
 
 class ChangeLog:
@@ -225,114 +225,35 @@ class ChangeLog:
 
 
 class IncrementalLoader:
-    """Applies extract batches in time order onto a stored warehouse state.
-
-    A batch is the rows with ``last_applied < extracted_at <= upto``. All
-    state is append-only, so nothing written earlier is ever rewritten:
-
-    * ``lines``, ``order_versions``, ``product_versions``: every distinct
-      source row seen; a batch appends only rows whose ``row_no`` is new, so a
-      replayed batch appends nothing;
-    * ``fact_changes``: per batch, the rebuilt fact row of every line whose
-      order or product the batch names, or a tombstone when the line no longer
-      yields a fact row. The current fact is each line's latest change.
+    """The sales fact of a warehouse kept up to date batch by batch (see
+    :mod:`tillstar.plans.upkeep`), for jobs that only follow the fact.
 
     A line whose order has not arrived yields no fact row yet and enters when
     the order does. Applying every pending extract at once gives the same
     state as applying each ``extracted_at`` separately, because all merges are
-    last-row-wins on ``(extracted_at, row_no)``.
-    """
+    last-row-wins on ``(extracted_at, row_no)``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _read(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._path(name))
-        except AnalysisException:
-            return None
-
-    # progress ---------------------------------------------------------
-    def last_applied(self) -> dt.datetime | None:
-        log = self._read("_applied")
-        return None if log is None else log.agg(F.max("upto")).first()[0]
-
-    def _record(self, upto: dt.datetime) -> None:
-        self.spark.createDataFrame([(upto,)], "upto timestamp").coalesce(1) \
-            .write.mode("append").parquet(self._path("_applied"))
+        self.warehouse = GrowingWarehouse(spark, root)
 
-    # batches ----------------------------------------------------------
     def apply(self, extracts: Extracts, upto: dt.datetime | None = None) -> bool:
         """Apply rows after the recorded progress up to ``upto`` (inclusive;
         everything when None). Returns False when there was nothing new."""
-        after = self.last_applied()
-
-        def window(df: DataFrame) -> DataFrame:
-            cond = F.lit(True)
-            if after is not None:
-                cond = cond & (F.col("extracted_at") > F.lit(after))
-            if upto is not None:
-                cond = cond & (F.col("extracted_at") <= F.lit(upto))
-            return df.where(cond)
-
-        batch = Extracts(window(extracts.customers), window(extracts.products),
-                         window(extracts.orders), window(extracts.order_items))
-        newest = reduce(lambda a, b: a.unionByName(b), [
-            df.select("extracted_at") for df in (batch.products, batch.orders, batch.order_items)
-        ]).agg(F.max("extracted_at")).first()[0]
-        if newest is None:
-            return False
-        self.apply_rows(batch)
-        self._record(upto if upto is not None else newest)
-        return True
-
-    def _append_new(self, name: str, rows: DataFrame) -> None:
-        """Append the distinct rows whose ``row_no`` is not stored yet."""
-        rows = distinct_source_rows(rows)
-        old = self._read(name)
-        if old is not None:
-            rows = rows.join(old.select("row_no"), "row_no", "left_anti")
-        rows.write.mode("append").parquet(self._path(name))
+        return self.warehouse.apply(extracts, None if upto is None else upto + dt.timedelta(microseconds=1))
 
     def apply_rows(self, batch: Extracts) -> DataFrame:
-        """Merge one batch of raw rows into the state and record the fact
-        changes it causes. Returns the sale dates (``date_id``) whose fact rows
-        changed, before or after, materialised in a reliable checkpoint."""
-        self._append_new("lines", batch.order_items)
-        self._append_new("order_versions", batch.orders)
-        self._append_new("product_versions", batch.products)
-        lines = self._read("lines")
-        touched_orders = batch.orders.select("order_id").unionByName(batch.order_items.select("order_id")) \
-            .where(F.col("order_id").isNotNull()).distinct()
-        touched_products = batch.products.select("product_id").distinct()
-        affected = lines.join(touched_orders, "order_id", "left_semi").unionByName(
-            lines.join(touched_products, "product_id", "left_semi")).distinct()
-        orders = self._read("order_versions").join(affected.select("order_id").distinct(), "order_id", "left_semi")
-        products = self._read("product_versions").join(
-            affected.select("product_id").distinct(), "product_id", "left_semi")
-        rebuilt = Star(Extracts(batch.customers, products, orders, affected)).sales_lines \
-            .select(*INCREMENTAL_COLUMNS)
-        current = self.fact()
-        touched = rebuilt.select("date_id")
-        if current is not None:
-            touched = touched.unionByName(
-                current.join(affected.select("row_no"), "row_no", "left_semi").select("date_id"))
-        touched = touched.where(F.col("date_id").isNotNull()).distinct().checkpoint(eager=True)
-        self.changes.append(rebuilt, affected.select("row_no"))
-        return touched
-
-    @property
-    def changes(self) -> "ChangeLog":
-        return ChangeLog(self.spark, self._path("fact_changes"), "row_no")
+        """Merge one batch of raw rows. Returns the sale dates (``date_id``)
+        whose fact rows changed, before or after, materialised in a reliable
+        checkpoint."""
+        before = self.warehouse.version()
+        after = self.warehouse.apply_rows(batch)
+        return self.warehouse.changes(before, after).select("date_id").distinct().checkpoint(eager=True)
 
     def fact(self) -> DataFrame | None:
-        """The current fact: each line's latest change, tombstones dropped."""
-        current = self.changes.current()
-        return None if current is None else current.select(*INCREMENTAL_COLUMNS)
+        """The current fact with the source position of each line."""
+        version = self.warehouse.version()
+        return version.read("fact_sales").withColumn("row_no", F.col("sale_id")).select(*INCREMENTAL_COLUMNS) \
+            if version.name else None
 
 
 def batch_bounds(extracts: Extracts, batches: int) -> list[dt.datetime]:

@@ -49,3 +49,9 @@ stats AS (SELECT order_id, count(*) AS versions, count(DISTINCT coalesce(status,
 fr AS (SELECT order_id, count(*) AS fact_rows FROM fact GROUP BY 1)
 SELECT fr.order_id, lat.status, firsts.first_status, stats.versions, stats.changed, fr.fact_rows
 FROM fr JOIN lat USING (order_id) JOIN firsts USING (order_id) JOIN stats USING (order_id)""")
+
+WAREHOUSE_INCREMENTAL_REFRESH_SQL = with_star("""
+SELECT f.order_id, f.order_item_id, f.order_date AS full_date, c.channel_name, f.customer_id, k.city, k.segment,
+       f.product_id, p.category, p.supplier, f.quantity, f.unit_cost, f.net_revenue, f.gross_margin, f.status
+FROM fact f JOIN dim_channel c ON c.channel_id = f.channel_id
+LEFT JOIN dim_customer k ON k.customer_id = f.customer_id LEFT JOIN dim_product p ON p.product_id = f.product_id""")

@@ -341,3 +341,38 @@ def order_totals(spark: SparkSession, folder: str) -> DataFrame:
     return lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(subtotal).cast("decimal(20,2)").alias("order_total")
     ).orderBy("order_id")
+
+
+def change_drivers(star: Star) -> DataFrame:
+    """The change of each category's completed revenue from one year to the
+    next, split into volume (last year's price on this year's units), price
+    (the rest for products sold in both years) and range (products sold in one
+    of them only). Years without completed sales the year before are left out."""
+    yearly = star.completed.groupBy("product_id", F.year("order_date").alias("year")).agg(
+        F.sum("quantity").alias("units"), F.sum("net_revenue").alias("net"))
+    years = yearly.select("year").distinct()
+    compared = years.join(years.select((F.col("year") + 1).alias("year")), "year")
+    none = F.lit(None).cast("bigint")
+    nothing = F.lit(None).cast(SUM_TYPE)
+    both = yearly.select("product_id", "year", "units", "net", none.alias("units_before"), nothing.alias("net_before")).unionByName(
+        yearly.select("product_id", (F.col("year") + 1).alias("year"), none.alias("units"), nothing.alias("net"),
+                      F.col("units").alias("units_before"), F.col("net").alias("net_before")))
+    sides = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("units", "net", "units_before", "net_before")]
+    per_product = both.join(F.broadcast(compared), "year").groupBy("product_id", "year").agg(*sides)
+    carried = rounded_ratio(F.col("units") * F.col("net_before"), F.col("units_before"), multiplier=1, scale=4,
+                            result_type=SUM_TYPE)
+    kept = F.when((F.col("units") > 0) & (F.col("units_before") > 0), carried)
+    named = per_product.withColumn("carried", kept).join(star.dim_product.select("product_id", "category"), "product_id", "left")
+
+    def total(effect, alias: str):
+        return F.coalesce(F.sum(effect), F.lit(0)).cast(SUM_TYPE).alias(alias)
+
+    return named.groupBy("category", "year").agg(
+        total("net_before", "prev_year_revenue"), total("net", "net_revenue"),
+        total(F.col("carried") - F.col("net_before"), "volume_effect"), total(F.col("net") - F.col("carried"), "price_effect"),
+        total(F.when(F.col("carried").isNull(), F.col("net") - F.col("net_before")), "range_effect")).orderBy("category", "year")
+
+
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly revenue change per category, split into volume, price and range."""
+    return change_drivers(Star.load(spark, folder))
