@@ -38,6 +38,14 @@ def test_product_upsert_equals_full_dimension(spark, odd, scratch):
     assert normalized(out.drop("change").collect()) == normalized(star.dim_product.collect())
 
 
+def test_a_merge_leaves_the_other_dimension_in_place(spark, scratch):
+    star = Star(fixtures.extracts(spark))
+    merge.upsert_products(star, scratch, fixtures.T0)
+    merge.upsert_customers(star, scratch, fixtures.T0)
+    store = merge.TableStore(spark, scratch)
+    assert (store.read("dim_product").count(), store.read("dim_customer").count(), store.read("other")) == (3, 4, None)
+
+
 def test_status_merge_matches_sql(spark, odd, scratch):
     assert_matches(merge.status_merge(Star.load(spark, odd), scratch), odd, merge_sql.FACT_STATUS_MERGE_SQL)
 

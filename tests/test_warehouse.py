@@ -96,6 +96,12 @@ def test_csv_roundtrip_is_lossless(spark, odd, scratch):
         assert r.mismatched_rows == 0 and r.rows_read == r.rows_written > 0
 
 
+def test_an_export_replaces_the_one_before(spark, scratch):
+    for value in ("old", "new"):
+        warehouse.export_tables({"notes": spark.createDataFrame([(1, value)], "id long, note string")}, scratch)
+    assert [tuple(r) for r in warehouse.read_export(spark, scratch, "notes", ["note", "id"]).collect()] == [("new", "1")]
+
+
 def test_report_bundle_sums_agree(spark, scratch):
     star = Star(fixtures.extracts(spark))
     out = {r.kpi: r.rows for r in warehouse.report_bundle(star, scratch).collect()}

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.dedup import distinct_source_rows, first_version, latest_version
 from tillstar.plans.model import Star, build_dim_customer, build_dim_product
 from tillstar.plans.upkeep import GrowingWarehouse
-from tillstar.plans.warehouse import publish, published_version
+from tillstar.plans.warehouse import publish, published_versions
 from tillstar.session import fresh_run_folder
 from tillstar.sources.extracts import Extracts
 
@@ -38,29 +38,20 @@ class TableStore:
     def path(self, version: str, name: str) -> str:
         return f"{self.root}/versions/{version}/{name}"
 
-    def current(self) -> str | None:
-        return published_version(self.spark, self.root)
-
     def read(self, name: str) -> DataFrame | None:
-        version = self.current()
-        if version is None:
-            return None
-        try:
-            return self.spark.read.parquet(self.path(version, name))
-        except AnalysisException:
-            return None
-
-    def commit(self, tables: dict[str, DataFrame], carry: list[str] = ()) -> str:
-        """Write ``tables`` (and carry over unchanged ones) as a new version."""
+        """The table as last committed; versions since then may hold others only."""
+        for version in published_versions(self.spark, self.root):
+            try:
+                return self.spark.read.parquet(self.path(version, name))
+            except AnalysisException:
+                continue
+        return None
+
+    def commit(self, tables: dict[str, DataFrame]) -> str:
+        """Write ``tables`` as a new version; all others stay as they are."""
         version = uuid.uuid4().hex
-        previous = self.current()
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(self.path(version, name))
-        for name in carry:
-            if previous is not None and name not in tables:
-                old = self.read(name)
-                if old is not None:
-                    old.write.mode("errorifexists").parquet(self.path(version, name))
         publish(self.spark, self.root, version)
         return version
 

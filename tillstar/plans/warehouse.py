@@ -95,14 +95,18 @@ def _log_path(root: str) -> str:
     return f"{root.rstrip('/')}/_published"
 
 
-def published_version(spark: SparkSession, root: str) -> str | None:
-    """The latest published version under ``root``, or None."""
+def published_versions(spark: SparkSession, root: str) -> list[str]:
+    """All published versions under ``root``, the latest first."""
     try:
         entries = spark.read.parquet(_log_path(root))
     except AnalysisException:
-        return None
-    latest = entries.orderBy(F.desc("seq"), F.desc("published_at")).select("version").first()
-    return None if latest is None else latest[0]
+        return []
+    return [r.version for r in entries.orderBy(F.desc("seq"), F.desc("published_at")).select("version").collect()]
+
+
+def published_version(spark: SparkSession, root: str) -> str | None:
+    """The latest published version under ``root``, or None."""
+    return next(iter(published_versions(spark, root)), None)
 
 
 def publish(spark: SparkSession, root: str, version: str) -> None:
@@ -355,11 +359,14 @@ def view_catalog(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
 
 
 def warehouse_view_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Register the five warehouse tables as views and report their rows."""
+    """Store the five warehouse tables, register them as views and report their rows."""
     star = Star.load(spark, folder)
     tables = {"dim_date": star.dim_date, "dim_customer": star.dim_customer, "dim_product": star.dim_product,
               "dim_channel": star.dim_channel, "fact_sales": star.fact_sales}
-    return view_catalog(spark, tables)
+    root, version = fresh_run_folder(spark, "warehouse"), uuid.uuid4().hex
+    _write_tables(spark, root, version, tables)
+    publish(spark, root, version)
+    return view_catalog(spark, read_warehouse(spark, root))
 
 
 def fact_partitioned_layout(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,13 +381,33 @@ def fact_partitioned_layout(spark: SparkSession, folder: str) -> DataFrame:
 # -- CSV export ------------------------------------------------------------------------------
 
 def export_csv(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Write ``columns`` in this order as headered UTF-8 CSV into ``path``,
-    which must not exist yet (each export gets its own folder, so nothing
-    earlier is deleted)."""
+    """Write ``columns`` in this order as headered UTF-8 CSV into the new folder ``path``."""
     df.select([F.col(c).cast("string").alias(c) for c in columns]) \
         .write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
+def export_path(root: str, version: str, name: str) -> str:
+    return f"{root.rstrip('/')}/exports/{version}/{name}"
+
+
+def export_tables(tables: dict[str, DataFrame], root: str) -> None:
+    """Export tables as CSV, overwriting the last export under ``root`` for
+    every reader at once: the files are written to a new folder, and
+    ``read_export`` turns to it when all are complete."""
+    spark, version = next(iter(tables.values())).sparkSession, uuid.uuid4().hex
+    for name, df in tables.items():
+        export_csv(df, export_path(root, version, name), df.columns)
+    publish(spark, root, version)
+
+
+def read_export(spark: SparkSession, root: str, name: str, columns: list[str]) -> DataFrame:
+    """``columns`` of a table, by header name, from the latest export under ``root``."""
+    version = published_version(spark, root)
+    if version is None:
+        raise ValueError(f"no export in {root}")
+    return read_csv_text(spark, export_path(root, version, name), columns)
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read headered CSV as text and select ``columns`` by header name."""
     df = read_csv(spark, path)
@@ -398,11 +425,10 @@ def csv_roundtrip(star: Star, root: str) -> DataFrame:
     comes back empty is not a change."""
     spark = star.spark
     rows = []
+    export_tables(star.extracts.by_name(), root)
     for name, df in star.extracts.by_name().items():
         columns = df.columns
-        path = f"{root.rstrip('/')}/{name}"
-        export_csv(df, path, columns)
-        back = read_csv_text(spark, path, columns)
+        back = read_export(spark, root, name, columns)
         text = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in columns]
         written, read = df.select(text), back.select(text)
         rows.append((name, written.count(), read.count(), written.exceptAll(read).count()))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -14,21 +12,13 @@ def table_stream(spark: SparkSession, folder: str, stem: str, schema: T.StructTy
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the table ``stem`` under ``folder`` with its declared schema.
 
-    A table is either a folder of files (``<stem>`` or ``<stem>.parquet``,
-    searched recursively, so landing sub-folders work) or a single
-    ``<stem>.parquet`` file; new files arriving in the folder become new
-    micro-batches."""
-    reader = spark.readStream.schema(schema)
+    A table is a single ``<stem>.parquet`` file or a folder of files, named
+    ``<stem>`` or ``<stem>.parquet`` and searched recursively, in any storage
+    that Spark reads; new files arriving in the folder become new micro-batches."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    base = folder.rstrip("/")
-    single_file = f"{base}/{stem}.parquet"
-    if "://" not in base and os.path.isfile(single_file):
-        return reader.option("pathGlobFilter", f"{stem}.parquet").parquet(base)
-    reader = reader.option("recursiveFileLookup", "true")
-    if "://" not in base and os.path.isdir(single_file):
-        return reader.parquet(single_file)
-    return reader.parquet(f"{base}/{stem}")
+    return reader.parquet(f"{folder.rstrip('/')}/{stem}{{,.parquet}}")
 
 
 def extract_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
