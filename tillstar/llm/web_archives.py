@@ -27,6 +27,14 @@ _END = "\r\n\r\n"
 LEAST_SHARED = 100
 #: Pages of one archive at most.
 ARCHIVE_PAGES = 50_000
+#: Tables of up to so many rows, of some 200 bytes each, are sent to every task.
+SENT_ROWS = 100_000
+
+
+def _sent(df: DataFrame) -> DataFrame:
+    """``df``, marked to be sent to the tasks of a join if it is small, so that
+    page texts need not be shuffled for it."""
+    return F.broadcast(df) if df.limit(SENT_ROWS + 1).count() <= SENT_ROWS else df
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
@@ -43,7 +51,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         .withColumn("digest", F.sha2(F.col("payload").cast("binary"), 256))
     shared = shaped.where(F.col("size") >= LEAST_SHARED).groupBy("digest").agg(
         F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("copies")
-    linked = shaped.join(shared, "digest", "left")
+    linked = shaped.join(_sent(stored(shared, "shared-payloads")), "digest", "left")
     revisit = F.coalesce((F.col("size") >= LEAST_SHARED) & ~F.col("id").eqNullSafe(F.col("first"))
                          & F.col("first").isNotNull(), F.lit(False))
 
@@ -54,7 +62,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     record = F.concat(
         F.lit(MAGIC), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce("page", F.lit("")), F.lit(">"))),
-        line("WARC-Target-URI", F.col("url")),
+        line("WARC-Target-URI", F.concat(F.lit("<"), "url", F.lit(">"))),  # so no line of a header ends in the magic
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
         line("WARC-Refers-To", F.when(revisit, F.concat(F.lit("<urn:page:"), F.col("first"), F.lit(">")))),
         line("Payload-Length", F.col("size")), line("Content-Length", F.octet_length(body)),
@@ -79,7 +87,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends[tuple(part)] = begins[-1] + sizes[-1]
         yield pa.RecordBatch.from_arrays(
             [*batch.columns, *(pa.array(x, pa.int64()) for x in (begins, sizes, wholes))],
-            names=["file", "part", "data", "begin", "size", "whole"])
+            names=["file", "part", "data", "place", "size", "whole"])
 
 
 def _follow(begin: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -126,13 +134,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
         F.col("value").alias("data"))
-    pieces = stored(lines.mapInArrow(_pieces, "file string, part long, data string, begin long, size long, whole long"),
-                    "archive-pieces")
+    scanned = lines.mapInArrow(_pieces, "file string, part long, data string, place long, size long, whole long")
+    pieces = stored(scanned.drop("data"), "archive-pieces")  # texts are read again at the end, not kept twice
     # The parts of a file lie end to end; each begins where those before it end. Parts are few.
     in_file = Window.partitionBy("file").orderBy("part")
     parts = pieces.groupBy("file", "part").agg(F.sum("size").alias("length")).select(
         "file", "part", (F.sum("length").over(in_file) - F.col("length") - F.lit(len(MAGIC))).alias("base"))
-    placed = pieces.join(parts, ["file", "part"]).withColumn("begin", F.col("base") + F.col("begin"))
+    placed = pieces.join(parts, ["file", "part"]).withColumn("begin", F.col("base") + F.col("place"))
     chain = stored(placed.select("file", "part", "begin", F.coalesce(F.col("begin") + F.col("whole"), F.lit(-1)).alias("after")),
                    "archive-chain")
 
@@ -158,12 +166,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         "file", "part", F.last("last", ignorenulls=True).over(in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("open"))
     owned = owned.join(open_, ["file", "part"]).select("file", "begin", F.coalesce("owner", "open").alias("record")) \
         .where("record is not null")
+    # Nearly every piece is one whole record. The others are told apart by the part that holds them and their place in it.
     split = owned.groupBy("file", "record").agg(F.count(F.lit(1)).alias("pieces"))
-    texts = placed.select("file", "begin", "data").join(owned.join(split, ["file", "record"]), ["file", "begin"])
-    joined = texts.where("pieces > 1").groupBy("file", "record").agg(
+    others = placed.select("file", "part", "place", "begin").join(owned.join(split, ["file", "record"]), ["file", "begin"], "left") \
+        .where("record is null or pieces > 1").select("file", "part", "place", "begin", "record", F.lit(True).alias("other"))
+    texts = scanned.select("file", "part", "place", "data") \
+        .join(_sent(stored(others, "archive-others")), ["file", "part", "place"], "left")
+    joined = texts.where("record is not null").groupBy("file", "record").agg(
         F.array_sort(F.collect_list(F.struct("begin", "data"))).alias("parts")) \
         .select(F.array_join("parts.data", MAGIC).alias("data"))
-    records = texts.where("pieces = 1").select("data").unionByName(joined)
+    records = texts.where("other is null").select("data").unionByName(joined)
 
     header = F.substring_index("data", _END, 1)
 
