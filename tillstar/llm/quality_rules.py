@@ -18,7 +18,7 @@ from tillstar.llm.tables import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Bits of a packed long that hold a word's position; the others hold a hash.
+#: Bits of a packed long that hold a word's position; the others hold a part of a hash.
 _PLACE = (1 << 28) - 1
 
 
@@ -40,29 +40,37 @@ RULES = (
 )
 
 
+def _same_words(a: str, b: str) -> str:
+    """Whether the windows at two places hold the same words."""
+    return " and ".join(f"words[{a} + {i}] = words[{b} + {i}]" for i in range(3))
+
+
+def _covered(places: str) -> str:
+    """How many words the three-word windows at these places cover: three
+    each, less what they share with the one before."""
+    return f"""aggregate(sort_array({places}), struct(-3L as place, 0L as n),
+        (sum, place) -> struct(place as place, sum.n + least(3L, place - sum.place) as n), sum -> sum.n)"""
+
+
 def _repeated_words() -> Column:
     """Words inside a three-word window that is found twice in ``words``.
 
-    The hash and the place of each window are packed into one long and sorted,
-    so that equal windows are neighbours; the words of neighbours with equal
-    hashes are compared. The places found, in order, then add up to three
-    words each, less what they share with the one before."""
-    return F.expr(f"""
-      aggregate(
-        sort_array(transform(
-          filter(sequence(0, size(packed) - 1), k ->
-            (k > 0 and (packed[k] | {_PLACE}L) = (packed[k - 1] | {_PLACE}L)
-              and words[packed[k] & {_PLACE}L] = words[packed[k - 1] & {_PLACE}L]
-              and words[(packed[k] & {_PLACE}L) + 1] = words[(packed[k - 1] & {_PLACE}L) + 1]
-              and words[(packed[k] & {_PLACE}L) + 2] = words[(packed[k - 1] & {_PLACE}L) + 2])
-            or (k < size(packed) - 1 and (packed[k] | {_PLACE}L) = (packed[k + 1] | {_PLACE}L)
-              and words[packed[k] & {_PLACE}L] = words[packed[k + 1] & {_PLACE}L]
-              and words[(packed[k] & {_PLACE}L) + 1] = words[(packed[k + 1] & {_PLACE}L) + 1]
-              and words[(packed[k] & {_PLACE}L) + 2] = words[(packed[k + 1] & {_PLACE}L) + 2])),
-          k -> packed[k] & {_PLACE}L)),
-        struct(-3L as place, 0L as n),
-        (sum, place) -> struct(place as place, sum.n + least(3L, place - sum.place) as n),
-        sum -> sum.n)""")
+    A part of the hash and the place of each window are packed into one long
+    and sorted, so that equal windows are neighbours. If different windows with
+    one hash stand among them, the windows of that text are sorted by their
+    words instead."""
+    place, before, after = (f"(packed[{k}] & {_PLACE}L)" for k in ("k", "k - 1", "k + 1"))
+    hashed = [f"(k > 0 and (packed[k] | {_PLACE}L) = (packed[k - 1] | {_PLACE}L)",
+              f"(k < size(packed) - 1 and (packed[k] | {_PLACE}L) = (packed[k + 1] | {_PLACE}L)"]
+    mixed = f"exists(sequence(0, size(packed) - 1), k -> {hashed[0]} and not ({_same_words(place, before)})))"
+    neighbours = _covered(f"""transform(filter(sequence(0, size(packed) - 1), k ->
+        {hashed[0]} and {_same_words(place, before)}) or {hashed[1]} and {_same_words(place, after)})), k -> packed[k] & {_PLACE}L)""")
+    by_words = f"""aggregate(array(sort_array(transform(packed, x -> struct(
+            concat_ws(' ', words[x & {_PLACE}L], words[(x & {_PLACE}L) + 1], words[(x & {_PLACE}L) + 2]) as w, x & {_PLACE}L as at)))),
+        0L, (n, windows) -> {_covered("""transform(filter(sequence(0, size(windows) - 1), k ->
+            (k > 0 and windows[k].w = windows[k - 1].w) or (k < size(windows) - 1 and windows[k].w = windows[k + 1].w)),
+            k -> windows[k].at)""")})"""
+    return F.expr(f"case when {mixed} then {by_words} else {neighbours} end")
 
 
 def statistics(docs: DataFrame) -> DataFrame:
@@ -82,15 +90,26 @@ def statistics(docs: DataFrame) -> DataFrame:
         F.when(F.size("packed") > 0, _repeated_words()).otherwise(F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
-def ordered_rules(stats: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 2000) -> list[Rule]:
-    """The rules by rejected texts per second on up to ``sample_rows`` rows.
-    The order changes the cost of the cascade, never its verdict."""
-    sample = stored(stats.limit(sample_rows), "rule-sample")
+def ordered_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 2000, repeats: int = 5) -> list[Rule]:
+    """The rules by rejected texts per second on up to ``sample_rows`` documents.
+
+    Each rule is checked ``repeats`` times for each text, and what a job takes
+    that checks nothing is left out. The order changes the cost of the cascade,
+    never its verdict."""
+    sample = stored(statistics(docs.limit(sample_rows)), "rule-sample") \
+        .withColumn("_again", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+
+    def measured(condition: str) -> tuple[float, int]:
+        began = time.monotonic()
+        rejected = sample.agg(F.count_if(F.expr(f"({condition}) and _again > 0"))).first()[0]
+        return time.monotonic() - began, rejected
+
+    measured("length(text) < 0")
+    idle = min(measured("length(text) < 0")[0] for _ in range(2))
     rated = []
     for rule in rules:
-        began = time.monotonic()
-        rejected = sample.agg(F.count_if(F.expr(rule.rejects))).first()[0]
-        rated.append((-rejected / (time.monotonic() - began), rule))
+        seconds, rejected = measured(rule.rejects)
+        rated.append((-rejected / max(seconds - idle, 0.01), rule))
     return [rule for _, rule in sorted(rated, key=lambda x: x[0])]
 
 
@@ -108,7 +127,7 @@ def apply_quality_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_wo
     Null and empty texts have no words and fail."""
     stats = statistics(docs)
     rejected = F.when(F.col("base_failed"), True)
-    for rule in ordered_rules(stats, rules, sample_rows):
+    for rule in ordered_rules(docs, rules, sample_rows):
         rejected = rejected.when(F.expr(rule.rejects), True)
     figures = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     # Stored, since a filter on the verdict would otherwise be pushed into the
