@@ -199,6 +199,15 @@ def test_archived_pages(spark):
             spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+@pytest.mark.parametrize("sent_rows", [web_archives.SENT_ROWS, 0])
+def test_urls_that_look_like_a_record(spark, monkeypatch, sent_rows):
+    """With tables sent to the tasks and with shuffled ones."""
+    monkeypatch.setattr(web_archives, "SENT_ROWS", sent_rows)
+    pages = [(i, ["short", None, "WARC/1.0\r\n" * 9, "a page of its own " * 9][i % 4]) for i in range(12)]
+    df = spark.createDataFrame([(p, "http://example.org/specs/WARC/1.0", h) for p, h in pages], "page_id long, url string, html string")
+    same(web_archives.archive_pages(df.coalesce(1)), plain.archived_pages(pages))
+
+
 def test_source_targets():
     assert mixing.source_targets([100, 100, 100], [3, 1, 2], 1.5, 2).round(6).tolist() == [200, 250 / 3, 500 / 3] \
         or mixing.source_targets([100, 100, 100], [3, 1, 2], 1.5, 2).sum() == pytest.approx(450)
@@ -251,6 +260,30 @@ def test_quality_figures(spark, docs):
     assert got.where("base_failed and kept").count() == 0
 
 
+def test_repeated_words_whose_hashes_meet(spark):
+    """Two different windows with one shortened hash, one of them repeated."""
+    found = quality_rules.statistics(frame(spark, [(1, "a b w20456 one two a b w26600 three four a b w20456"), (2, "a b c a b c a")]))
+    same(found.select("doc_id", "n_repeat_words"), [(1, 6), (2, 7)])
+
+
+def test_verdicts_in_any_order_of_rules(spark):
+    """Texts made up to break one rule each, and one that breaks none."""
+    good = [f"word{i}" for i in range(70)]
+    texts = {"good": " ".join(good), "symbols": " ".join(w + " ##" for w in good), "capitals": " ".join(good).upper(),
+             "duplicate lines": "\n".join([" ".join(good), *["again and again x" + str(i // 9) for i in range(18)]]),
+             "word length": " ".join(w * 4 for w in good), "exclamations": " ".join(w + "!" for w in good),
+             "no letters": " ".join(str(10_000 + i) for i in range(70)), "too short": "three words only"}
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts.values())], "doc_id long, text string")
+    for rules in (quality_rules.RULES, quality_rules.RULES[::-1]):
+        kept = {r["doc_id"] for r in quality_rules.apply_quality_rules(df, rules).where("kept").collect()}
+        assert [name for i, name in enumerate(texts) if i in kept] == ["good"]
+
+
+def test_strong_rules_come_first(spark, docs):
+    cheap, weak = quality_rules.Rule("cheap", "n_words > 0"), quality_rules.Rule("weak", "regexp_count(text, '(a|b)+c') > 99999999")
+    assert [r.name for r in quality_rules.ordered_rules(frame(spark, docs), (weak, cheap))] == ["cheap", "weak"]
+
+
 @pytest.mark.parametrize("pairwise", [near_duplicates.PAIRWISE, 1])
 @pytest.mark.parametrize("distance", [1, 2])
 def test_near_duplicates(spark, docs, monkeypatch, pairwise, distance):
@@ -314,6 +347,17 @@ def test_toxicity_on_unseen_words(spark):
 
     model = toxicity.train([sample(i % 2 == 0, "abc") for i in range(120)] + [None], [(i + 1) % 2 for i in range(121)])
     docs = [(i, sample(i % 2 == 0, "xyz")) for i in range(60)] + [(None, None), (98, "")]
+    assert toxicity.score_toxicity(frame(spark, docs[-2:]), model).where("score > 0.001").isEmpty()
     got = toxicity.score_toxicity(frame(spark, docs), model).select("row.doc_id", "score").collect()
     assert len(got) == len(docs) and all(0 <= r["score"] <= 1 for r in got)
     assert sum((r["score"] >= 0.5) == (r["doc_id"] % 2 == 0) for r in got if r["doc_id"] is not None and r["doc_id"] < 60) >= 57
+
+
+@pytest.mark.parametrize("toxic", [[], [(1, 0), (2, 0)], [(1, None), (None, 1)]])
+def test_nothing_is_toxic_without_labels_of_both_classes(spark, docs, toxic):
+    from tillstar.llm import toxicity
+    df = frame(spark, docs)
+    model = toxicity.fit(df, spark.createDataFrame(toxic, "doc_id long, toxic int"))
+    assert toxicity.score_toxicity(df, model).where("score < 0.001").count() == len(docs)
+    with pytest.raises(ValueError):
+        toxicity.train(["one text"], [1])

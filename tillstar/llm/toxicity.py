@@ -8,6 +8,7 @@ comes from, so words that no training text held are understood as well.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from tillstar.llm.tables import rows_and_text
 from tillstar.llm.tokens import LOWER, PLAIN, Block, Spans, blocks, byte_values, words
 
+log = logging.getLogger("tillstar.toxicity")
+
 #: Lengths of the n-grams in bytes; the space before and after a word counts.
 GRAMS = (4, 6, 8)
 #: Embeddings, as a power of two; n-grams are hashed to them.
@@ -82,9 +85,10 @@ class Model:
 
 
 def log_odds(found: Grams, worth: np.ndarray, bias: float) -> np.ndarray:
+    """The log-odds of each text; minus infinity for one without n-grams."""
     total = found.per_text([worth[x] for x in found.cells])
     number = found.per_text([np.ones(len(x)) for x in found.cells])
-    return total / np.maximum(number, 1) + bias
+    return np.where(number > 0, total / np.maximum(number, 1) + bias, -np.inf)
 
 
 def train(texts: list[str], labels: list[int], steps: int = 150, dimensions: int = 8, rate: float = 8.0,
@@ -95,11 +99,8 @@ def train(texts: list[str], labels: list[int], steps: int = 150, dimensions: int
     truth = np.array(labels, dtype=float)
     size = 1 << TABLE_BITS
     model = Model(np.zeros((size, dimensions), np.float32), np.zeros((dimensions, 2)), np.zeros(2))
-    share = (truth.sum() + 1) / (len(truth) + 2)
-    model.bias[1] = np.log(share / (1 - share))
     if not 0 < truth.sum() < len(truth):
-        return model
-    model.bias[1] = 0
+        raise ValueError("toxicity is learnt from texts of both classes")
     cells, parts, counts = [], [], []
     for block in blocks(pa.array(texts, pa.string()), 1):  # text by text
         found = grams(block)
@@ -138,7 +139,10 @@ def train(texts: list[str], labels: list[int], steps: int = 150, dimensions: int
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 1500, most_chars: int = 20_000) -> Model:
     """Train on at most ``sample_rows`` labelled texts of each class, of at
-    most ``most_chars`` characters. ``labels`` has ``doc_id`` and ``toxic``."""
+    most ``most_chars`` characters. ``labels`` has ``doc_id`` and ``toxic``.
+
+    Unless both classes have texts nothing is known to be toxic: a warning is
+    logged, and the model gives every text the score 0."""
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)") \
         .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = docs.select("doc_id", "text").where(F.length("text") <= most_chars)
@@ -149,6 +153,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 1500, most_chars:
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
         rows += [(r["text"], label) for r in texts.join(F.broadcast(order), "doc_id").groupBy("doc_id").agg(
             F.min("text").alias("text")).orderBy(F.xxhash64("doc_id"), "doc_id").collect()]
+    if len({label for _, label in rows}) < 2:
+        log.warning("no labelled texts of both classes: no text will count as toxic")
+        return Model(np.zeros((1 << TABLE_BITS, 1), np.float32), np.zeros((1, 2)), np.array([np.inf, 0.0]))
     return train([text for text, _ in rows], [label for _, label in rows])
 
 
@@ -156,15 +163,14 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """Score every whole text of ``docs`` (``doc_id``, ``text``).
 
     Returns one row per input row: ``row`` (all columns but the text), ``text``
-    and ``score`` from 0 to 1. A null, empty or wordless text gets the score
-    that the model gives to no evidence at all."""
+    and ``score`` from 0 to 1. A null, empty or wordless text scores 0."""
     context = docs.sparkSession.sparkContext
     known = context.broadcast((model.worth, float(model.bias[1] - model.bias[0])))  # 4 bytes for each cell
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             odds = [log_odds(grams(block), *known.value) for block in blocks(batch.column(1))]
-            score = 1 / (1 + np.exp(-np.clip(np.concatenate([*odds, np.zeros(0)]), -60, 60)))
+            score = 1 / (1 + np.exp(-np.clip(np.concatenate([*odds, np.zeros(0)]), -700, 60)))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(score)],
                                              names=["row", "text", "score"])
 
