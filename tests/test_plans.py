@@ -42,3 +42,11 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 def test_top_k_per_group_limits_before_shuffle(spark, sf0001):
     plan = executed_plan(sales.top_products_per_category(spark, sf0001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("job", [kpis.kpi_category_revenue, sales.monthly_revenue_by_category, sales.line_price_drift])
+def test_products_are_looked_up_once(spark, sf0001, job):
+    """One scan of the products, without the columns that no one asks for."""
+    plan = executed_plan(job(spark, sf0001)).split("== Initial Plan ==")[0]
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "shop_products" in line]
+    assert len(scans) == 1 and "product_name" not in scans[0] and "supplier" not in scans[0]

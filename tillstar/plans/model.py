@@ -118,6 +118,9 @@ class Star:
     using the same piece twice shares one plan (and Spark reuses the shuffle).
     """
 
+    #: Whether the fact lines are read from storage instead of built from the extracts.
+    stored_lines = False
+
     def __init__(self, extracts: Extracts):
         self.extracts = extracts
         self.spark = extracts.orders.sparkSession
@@ -132,6 +135,7 @@ class Star:
         and writes, report bundles). Lineage is cut there, so a lost executor
         re-reads the checkpoint instead of rebuilding the fact."""
         checkpoint_root(self.spark)
+        self.stored_lines = True
         self.__dict__["fact_candidates"] = self.fact_candidates.checkpoint(eager=True)
         for name in ("sales_lines", "completed", "fact_sales"):
             self.__dict__.pop(name, None)
@@ -184,12 +188,17 @@ class Star:
         """Every distinct line whose order exists, with the order's and the
         product's fields typed and a flag saying whether the line is well-formed
         enough for the fact. Lines without an order are not here."""
+        return self._candidates([])
+
+    def _candidates(self, product_columns: list[str]) -> DataFrame:
+        """Fact candidates with further columns of their product."""
         orders = self.latest_order_heads.select(
             "order_id", F.col("customer_id").alias("order_customer_id"),
             parse_date("order_date").alias("order_date"),
             F.col("status"), F.col("channel"))
-        products = self.dim_product.select(
-            "product_id", F.col("unit_cost").alias("product_cost"), F.lit(True).alias("known_product"))
+        products = latest_version(self.extracts.products.select(
+            "product_id", "unit_cost", *product_columns, "extracted_at", "row_no"), "product_id").select(
+            "product_id", parse_money("unit_cost").alias("product_cost"), *product_columns, F.lit(True).alias("known_product"))
         lines = self.typed_lines.drop("bad_fields").withColumnRenamed("extracted_at", "line_extracted_at")
         # A best-seller holds a large share of the lines: its lines meet copies of its one product row.
         lines = lines.withColumn("salt", F.pmod(F.xxhash64("row_no"), F.lit(PRODUCT_SALTS)).cast("int"))
@@ -207,7 +216,11 @@ class Star:
         """The sales fact without ``sale_id``, plus ``order_date``,
         ``channel`` (raw text), ``known_product``, ``line_extracted_at`` and
         ``row_no``."""
-        c = self.fact_candidates.where("well_formed")
+        return self._sales(self.fact_candidates, [])
+
+    @staticmethod
+    def _sales(candidates: DataFrame, product_columns: list[str]) -> DataFrame:
+        c = candidates.where("well_formed")
         unit_cost = F.when(F.col("known_product"), F.col("product_cost")) \
             .otherwise(F.lit(0)).cast("decimal(14,4)")
         return c.select(
@@ -217,7 +230,7 @@ class Star:
             "product_id", channel_id_of("channel").alias("channel_id"),
             "quantity", "unit_price", unit_cost.alias("unit_cost"), "discount",
             *line_measures(F.col("quantity"), F.col("unit_price"), unit_cost, F.col("discount")),
-            "status", "order_date", "channel", "known_product", "line_extracted_at", "row_no")
+            "status", "order_date", "channel", "known_product", "line_extracted_at", "row_no", *product_columns)
 
     @cached_property
     def completed(self) -> DataFrame:
@@ -230,6 +243,14 @@ class Star:
             return self.sales_lines
         return self.sales_lines.where(F.col("status") == status)
 
+    def sales_of_products(self, status: str | None, columns: list[str]) -> DataFrame:
+        """Sales lines of known products with ``columns`` of the product
+        dimension, which come from the lookup that the fact makes for the cost."""
+        if self.stored_lines:
+            return self.sales_with_status(status).join(self.dim_product.select("product_id", *columns), "product_id")
+        lines = self._sales(self._candidates(columns), columns).where("known_product")
+        return lines if status is None else lines.where(F.col("status") == status)
+
     @cached_property
     def fact_sales(self) -> DataFrame:
         """The sales fact: ``sale_id`` numbers lines 1..n by ``order_item_id``,

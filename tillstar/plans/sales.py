@@ -16,7 +16,7 @@ from tillstar.functions import calendar as cal
 from tillstar.functions.money import SUM_TYPE, pct, rounded_mean, rounded_ratio
 from tillstar.functions.values import ascii_trim, parse_money
 from tillstar.operators.keys import consecutive_pairs
-from tillstar.operators.dedup import distinct_source_rows
+from tillstar.operators.dedup import distinct_source_rows, latest_version
 from tillstar.plans.model import Star
 
 
@@ -31,7 +31,7 @@ def _units():
 def monthly_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Completed orders, units, net revenue and margin per month and category."""
     star = Star.load(spark, folder)
-    s = star.completed.join(star.dim_product.select("product_id", "category"), "product_id")
+    s = star.sales_of_products("completed", ["category"])
     return s.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"), "category").agg(
         F.count_distinct("order_id").alias("orders"), _units(), _sum("net_revenue"), _sum("gross_margin")
     ).orderBy("year", "month", "category")
@@ -127,7 +127,7 @@ def yoy_growth_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Completed net revenue per category and year against the category's
     previous year present."""
     star = Star.load(spark, folder)
-    s = star.completed.join(star.dim_product.select("product_id", "category"), "product_id")
+    s = star.sales_of_products("completed", ["category"])
     yearly = s.groupBy("category", F.year("order_date").alias("year")).agg(_sum("net_revenue"))
     prev = F.lag("net_revenue").over(Window.partitionBy("category").orderBy("year"))
     return yearly.withColumn("prev_year_revenue", prev).withColumn(
@@ -231,15 +231,16 @@ def line_price_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, lines charged below or above the latest list price and the
     largest markdown percent."""
     star = Star.load(spark, folder)
-    lines = star.typed_lines.select("product_id", "unit_price").where(F.col("unit_price").isNotNull())
-    lists = star.latest_products.select("product_id", parse_money("unit_price").alias("list_price")) \
-        .where(F.col("list_price").isNotNull())
-    j = lines.join(lists, "product_id")
+    charged = star.typed_lines.where("unit_price is not null").groupBy("product_id", "unit_price").agg(
+        F.count(F.lit(1)).alias("lines"))  # a best-seller has few prices, however many lines
+    lists = latest_version(star.extracts.products.select("product_id", "unit_price", "extracted_at", "row_no"), "product_id") \
+        .select("product_id", parse_money("unit_price").alias("list_price")).where("list_price is not null")
+    j = charged.join(lists, "product_id")
     below = F.col("unit_price") < F.col("list_price")
     markdown = pct(F.col("list_price") - F.col("unit_price"), F.col("list_price"))
     return j.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(below).alias("below_list"),
-        F.count_if(F.col("unit_price") > F.col("list_price")).alias("above_list"),
+        F.sum("lines").alias("lines"), F.sum(F.when(below, F.col("lines")).otherwise(0)).alias("below_list"),
+        F.sum(F.when(F.col("unit_price") > F.col("list_price"), F.col("lines")).otherwise(0)).alias("above_list"),
         F.max(F.when(below, markdown)).alias("max_markdown_pct")).orderBy("product_id")
 
 

@@ -457,6 +457,8 @@ class PublishedStar(Star):
     report can run on it without the extracts. Sales of one status are read
     from their slice of the fact alone."""
 
+    stored_lines = True
+
     def __init__(self, spark: SparkSession, root: str):
         version = published_version(spark, root)
         if version is None:
