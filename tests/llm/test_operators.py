@@ -243,6 +243,13 @@ def test_source_mix(spark, docs, monkeypatch):
         assert abs(sum(r[4] for r in first if r[2] == size) - target) <= 16 * 6
 
 
+def test_blocks_of_a_huge_source(spark):
+    """10^13 words in blocks of 32: the extra blocks up to the middle and the end."""
+    blocks, extra = 10 ** 13 // 32, 2 * 10 ** 11
+    df = spark.createDataFrame([(blocks, extra, 0)], "blocks long, extra long, phase long")
+    assert tuple(df.selectExpr(mixing._chosen("blocks div 2"), mixing._chosen("blocks")).first()) == (extra // 2, extra)
+
+
 def test_sparse_sources_get_their_target(spark, monkeypatch):
     """Two made-up sources with about one short text a shard, beside a large one."""
     monkeypatch.setattr(mixing, "SHARD_WORDS", 500)

@@ -63,6 +63,13 @@ def highest_quotients(target: np.ndarray, seats: int, most: np.ndarray) -> np.nd
     return given
 
 
+def _chosen(block: str) -> str:
+    """Extra blocks among the first ``block`` ones of a source: evenly spread.
+    The product is taken in decimals, as a long is too short for it in a
+    source of 10^11 words."""
+    return f"((cast({block} as decimal(18, 0)) * cast(extra as decimal(18, 0)) + phase) div greatest(blocks, 1))"
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2,
                 block_words: int = 32, seed: int = 7) -> DataFrame:
     """Decide how many words of each document a mix of all sources takes.
@@ -106,15 +113,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
         .withColumn("phase", F.pmod(F.xxhash64("number", F.lit(seed)), F.greatest("blocks", F.lit(1)))) \
         .withColumn("extra", F.expr("quota % greatest(blocks, 1)"))
 
-    def chosen(block: str) -> str:
-        """Extra blocks among the first ``block`` ones: evenly spread."""
-        return f"((({block}) * extra + phase) div greatest(blocks, 1))"
-
     def taken(word: str) -> str:
         """Words of extra blocks before ``word``."""
         full = f"(({word}) div {block_words})"
-        return f"({chosen(full)} * {block_words} + (({word}) % {block_words}) * " \
-               f"({chosen(full + ' + 1')} - {chosen(full)}))"
+        return f"({_chosen(full)} * {block_words} + (({word}) % {block_words}) * " \
+               f"({_chosen(full + ' + 1')} - {_chosen(full)}))"
 
     return placed.select("doc_id", "size", "source_size", "target", F.expr(
         f"(quota div greatest(blocks, 1)) * size + {taken('end')} - {taken('end - size')}").cast("long").alias("taken"))
