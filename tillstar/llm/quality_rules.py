@@ -96,7 +96,8 @@ def ordered_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows:
     Each rule is checked ``repeats`` times for each text, and what a job takes
     that checks nothing is left out. The order changes the cost of the cascade,
     never its verdict."""
-    sample = stored(statistics(docs.limit(sample_rows)), "rule-sample") \
+    texts = stored(docs.select("doc_id", "text").limit(sample_rows), "rule-texts")  # stored, or all texts are split first
+    sample = stored(statistics(texts), "rule-sample") \
         .withColumn("_again", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
 
     def measured(condition: str) -> tuple[float, int]:
