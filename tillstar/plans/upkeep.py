@@ -8,35 +8,25 @@ Order ids are given out in sequence, so a day's extracts touch the last few
 buckets and those of the odd late line or return. A reader always finds whole,
 merged tables and never scans what was replaced.
 
-Storage under a root folder (any Hadoop-compatible path)::
-
-    root/data/<version>/<table>/bucket=<n>   the buckets that a version rewrote
-    root/manifests/<version>                 where each bucket of the version lies
-    root/_published                          one row per published version
-
-A version is published by one appended row after everything else is written.
-A batch that stopped part-way left no published trace and is applied again.
+How buckets are stored and published: :mod:`tillstar.plans.buckets`. A batch
+that stopped part-way left no published trace and is applied again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar import schemas
 from tillstar.operators.dedup import distinct_source_rows, insert_if_absent, latest_version
+from tillstar.plans.buckets import SPAN, BucketStore, Version
 from tillstar.plans.model import Star, build_dim_channel, build_dim_customer, build_dim_date, build_dim_product
-from tillstar.plans.warehouse import publish, published_version
 from tillstar.session import fresh_run_folder
 from tillstar.sources.extracts import Extracts
 
-#: Ids of one bucket. Choose it so that a bucket of order lines has some hundred megabytes.
-SPAN = 1 << 22
-
 #: Stored tables: their schema and the id that they are cut by.
 TABLES = {
     "customers": (schemas.CUSTOMERS, "customer_id"),
@@ -50,68 +40,11 @@ TABLES = {
 }
 
 
-class Version:
-    """One state of all tables: the folder of every bucket.
-
-    A published version never changes. ``draft`` starts the next one."""
-
-    def __init__(self, spark: SparkSession, root: str, span: int, name: str,
-                 folders: dict[tuple[str, int], str], applied: dt.datetime | None):
-        self.spark, self.root, self.span, self.name = spark, root, span, name
-        self.folders, self.applied = folders, applied
-
-    def bucket(self, key: str) -> Column:
-        return F.expr(f"`{key}` div {self.span}").alias("bucket")
-
-    def buckets(self, df: DataFrame, key: str) -> list[int]:
-        """The buckets that the ids in ``df`` belong to."""
-        return sorted(r[0] for r in df.where(F.col(key).isNotNull()).select(self.bucket(key)).distinct().collect())
-
-    def read(self, table: str, buckets: list[int] | None = None) -> DataFrame:
-        """A table, or some buckets of it."""
-        paths = [f"{self.root}/data/{folder}" for (name, bucket), folder in sorted(self.folders.items())
-                 if name == table and (buckets is None or bucket in buckets)]
-        schema = TABLES[table][0]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
-
-    def draft(self) -> Version:
-        return Version(self.spark, self.root, self.span, uuid.uuid4().hex, dict(self.folders), self.applied)
-
-    def replace(self, table: str, buckets: list[int], rows: DataFrame) -> None:
-        """Write ``rows`` as the new content of ``buckets``. Rows are dealt by
-        bucket; adaptive execution splits a bucket that is much too large."""
-        if not buckets:
-            return
-        folder = f"{self.name}/{table}"
-        path = f"{self.root}/data/{folder}"
-        marked = rows.select("*", self.bucket(TABLES[table][1]))
-        marked.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
-        filled = self.spark.read.schema(marked.schema).parquet(path).select("bucket").distinct().collect()
-        for bucket in buckets:
-            self.folders.pop((table, bucket), None)
-        self.folders |= {(table, r.bucket): f"{folder}/bucket={r.bucket}" for r in filled}
-
-    def publish(self, applied: dt.datetime | None) -> None:
-        """Make this version the one that readers see."""
-        self.applied = applied
-        rows = [(table, bucket, folder, applied) for (table, bucket), folder in self.folders.items()]
-        self.spark.createDataFrame(rows, "table_name string, bucket long, folder string, applied timestamp") \
-            .coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/manifests/{self.name}")
-        publish(self.spark, self.root, self.name)
-
-
-class GrowingWarehouse:
+class GrowingWarehouse(BucketStore):
     """The warehouse under ``root``, and how extracts are applied to it."""
 
     def __init__(self, spark: SparkSession, root: str, span: int = SPAN):
-        self.spark, self.root, self.span = spark, root.rstrip("/"), span
-
-    def version(self, name: str | None = None) -> Version:
-        """A published version, by default the latest; an empty one before the first."""
-        name = name or published_version(self.spark, self.root)
-        rows = [] if name is None else self.spark.read.parquet(f"{self.root}/manifests/{name}").collect()
-        return Version(self.spark, self.root, self.span, name or "", {(r.table_name, r.bucket): r.folder for r in rows},
-                       rows[0].applied if rows else None)
+        super().__init__(spark, root, TABLES, span)
 
     def tables(self, version: Version | None = None) -> dict[str, DataFrame]:
         """The five warehouse tables. ``sale_id`` is the source position of the

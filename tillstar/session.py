@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 #: its measured shuffle output is under the adaptive threshold, or when the
 #: code hints a table whose size is bounded by construction. Shuffled joins
 #: whose build-side partitions all measure under 64 MB hash instead of sort.
+#: Streaming state lies in RocksDB, on disk, as it outgrows an executor's memory.
 RECOMMENDED_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
@@ -30,6 +31,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -14,6 +14,8 @@ return the resulting table; a long-running deployment uses the same
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -24,8 +26,9 @@ from tillstar import schemas
 from tillstar.functions import calendar as cal
 from tillstar.functions.money import SUM_TYPE
 from tillstar.functions.values import parse_date
-from tillstar.operators.dedup import distinct_source_rows
-from tillstar.plans.merge import ChangeLog, IncrementalLoader, TableStore
+from tillstar.operators.dedup import distinct_source_rows, latest_version
+from tillstar.plans.buckets import SPAN, BucketStore, Version
+from tillstar.plans.merge import IncrementalLoader, TableStore
 from tillstar.session import fresh_run_folder
 from tillstar.sources.extracts import Extracts, conform
 from tillstar.streaming.sources import extract_stream
@@ -134,35 +137,58 @@ def stream_daily_completed_revenue(spark: SparkSession, folder: str) -> DataFram
 
 # -- latest order status ----------------------------------------------------------------------
 
-def start_latest_status_stream(spark: SparkSession, folder: str, root: str, max_files: int | None = None,
-                               trigger: dict | None = None):
-    """Upsert each order's latest status into a status table per micro-batch.
+STATUS_TABLES = {
+    "order_rows": ("order_id long, extracted_at timestamp, row_no long, status string, channel string, customer_id long",
+                   "order_id"),
+    "order_status": ("order_id long, status string, channel string, customer_id long, extracted_at timestamp, "
+                     "versions long", "order_id"),
+}
 
-    Re-sent copies are dropped by a streaming deduplication on ``row_no``;
-    the latest version and the version count are a stateful aggregation."""
-    orders = extract_stream(spark, folder, "orders", max_files).dropDuplicates(["row_no"])
-    latest = orders.groupBy("order_id").agg(
-        F.max_by(F.struct("status", "channel", "customer_id", "extracted_at"),
-                 F.struct("extracted_at", "row_no")).alias("v"),
-        F.count(F.lit(1)).alias("versions"))
-    updates = latest.select("order_id", "v.status", "v.channel", "v.customer_id", "v.extracted_at", "versions")
-    table = ChangeLog(spark, f"{root}/status", "order_id")
-    log = BatchLog(spark, root)
+
+def status_store(spark: SparkSession, root: str, span: int = SPAN) -> BucketStore:
+    """Where the status stream under ``root`` keeps ``order_status``, one row per order."""
+    return BucketStore(spark, f"{root}/status", STATUS_TABLES, span)
+
+
+def merge_order_rows(store: BucketStore, rows: DataFrame) -> Version:
+    """Bring the statuses up to date with more order rows.
+
+    Re-sent rows and rows older than the ones known may come at any time. Only
+    the buckets of the orders named are read and written. Rows without an
+    order id are left out."""
+    old = store.version()
+    new = old.draft()
+    columns = ["order_id", "extracted_at", "row_no", "status", "channel", "customer_id"]
+    rows = rows.where(F.col("order_id").isNotNull()).select(*columns)
+    touched = old.buckets(rows, "order_id")
+    new.replace("order_rows", touched, distinct_source_rows(old.read("order_rows", touched).unionByName(rows)))
+    merged = new.read("order_rows", touched)
+    versions = merged.groupBy("order_id").agg(F.count(F.lit(1)).alias("versions"))
+    new.replace("order_status", touched, latest_version(merged, "order_id").drop("row_no").join(versions, "order_id"))
+    new.publish(None)
+    return new
+
+
+def start_latest_status_stream(spark: SparkSession, folder: str, root: str, max_files: int | None = None,
+                               trigger: dict | None = None, span: int = SPAN):
+    """Upsert each order's latest status into a status table per micro-batch."""
+    store, log = status_store(spark, root, span), BatchLog(spark, root)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if log.done(batch_id):
             return
-        table.append(batch)
+        merge_order_rows(store, batch)
         log.record(batch_id)
 
-    return _run(updates.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/checkpoint", trigger)
+    orders = extract_stream(spark, folder, "orders", max_files)
+    return _run(orders.writeStream.foreachBatch(upsert), f"{root}/checkpoint", trigger)
 
 
 def stream_latest_order_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's current status kept from the order stream."""
     root = fresh_run_folder(spark, "stream-status")
     start_latest_status_stream(spark, folder, root)
-    return ChangeLog(spark, f"{root}/status", "order_id").current().orderBy("order_id")
+    return status_store(spark, root).version().read("order_status").orderBy("order_id")
 
 
 # -- extract lag --------------------------------------------------------------------------------
@@ -241,47 +267,82 @@ def first_arrival(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_id").agg(F.min("extracted_at").alias("order_arrived_at"))
 
 
+ORPHAN_TABLES = {
+    "arrivals": ("order_id long, order_arrived_at timestamp", "order_id"),
+    "open_lines": ("row_no long, order_item_id long, order_id long, line_extracted_at timestamp, "
+                   "order_arrived_at timestamp, waited_hours long", "order_id"),
+}
+
+
+def orphan_store(spark: SparkSession, root: str, span: int = SPAN) -> BucketStore:
+    """Where the alert stream under ``root`` keeps its open lines."""
+    return BucketStore(spark, f"{root}/alerts", ORPHAN_TABLES, span)
+
+
+def due_alerts(version: Version, clock: dt.datetime | None) -> DataFrame:
+    """The lines that had waited too long by ``clock``; with None, as when no
+    more extracts will come, every line that still waits."""
+    lines = version.read("open_lines")
+    return lines if clock is None else lines.where(F.col("line_extracted_at") < F.lit(clock - dt.timedelta(hours=WAIT_HOURS)))
+
+
+def merge_arrivals(store: BucketStore, orders: DataFrame, lines: DataFrame,
+                   notify: Callable[[DataFrame], None] | None = None) -> Version:
+    """Apply order and line rows to the open lines: those whose order has not
+    arrived within the wait.
+
+    A line opens on arrival and closes for good once an order in time is known,
+    so few lines are ever kept. The clock is the latest ``extracted_at`` seen;
+    it turns an open line into an alert when the wait is over. ``notify`` gets
+    the alerts that these rows raise, before they are published: a batch that
+    stops part-way raises them again."""
+    old = store.version()
+    new = old.draft()
+    ordered = old.buckets(orders, "order_id")
+    arrived = old.read("arrivals", ordered).unionByName(first_arrival(orders.where(F.col("order_id").isNotNull())))
+    new.replace("arrivals", ordered, arrived.groupBy("order_id").agg(F.min("order_arrived_at").alias("order_arrived_at")))
+    touched = sorted({*ordered, *old.buckets(lines, "order_id")})
+    columns = ["row_no", "order_item_id", "order_id", "extracted_at"]
+    waiting = old.read("open_lines", touched).withColumnRenamed("line_extracted_at", "extracted_at").select(*columns)
+    known = distinct_source_rows(waiting.unionByName(lines.select(*columns)))
+    new.replace("open_lines", touched, orphan_alerts(known, new.read("arrivals", touched)))
+    latest = orders.select("extracted_at").unionByName(lines.select("extracted_at")).agg(F.max("extracted_at")).first()[0]
+    clock = max((t for t in (old.applied, latest) if t is not None), default=None)
+    if notify and clock is not None:
+        raised = due_alerts(new, clock)
+        notify(raised if old.applied is None else raised.join(due_alerts(old, old.applied), "row_no", "left_anti"))
+    new.publish(clock)
+    return new
+
+
 def start_orphan_alert_stream(spark: SparkSession, folder: str, root: str, max_files: int | None = None,
-                              trigger: dict | None = None):
+                              trigger: dict | None = None, span: int = SPAN,
+                              notify: Callable[[DataFrame], None] | None = None):
     """Maintain orphan-line alerts from the order and line streams.
 
-    State is append-only: the distinct lines seen, each batch's first order
-    arrivals, and the alerts as a change log keyed by line. Per batch only
-    the alerts of orders named by the batch are recomputed, so a late order
-    updates (or clears) its lines' alerts."""
-    lines_path, arrivals_path = f"{root}/lines", f"{root}/arrivals"
-    alerts = ChangeLog(spark, f"{root}/alerts", "row_no")
-    log = BatchLog(spark, root)
-
-    def read(path: str) -> DataFrame | None:
-        try:
-            return spark.read.parquet(path)
-        except AnalysisException:
-            return None
+    See :func:`merge_arrivals`; :func:`current_alerts` reads the alerts."""
+    store, log = orphan_store(spark, root, span), BatchLog(spark, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if log.done(batch_id):
             return
-        ex = split_batch(batch)
-        new_lines = distinct_source_rows(ex.order_items.select("row_no", "order_item_id", "order_id", "extracted_at"))
-        old_lines = read(lines_path)
-        if old_lines is not None:
-            new_lines = new_lines.join(old_lines.select("row_no"), "row_no", "left_anti")
-        new_lines.write.mode("append").parquet(lines_path)
-        first_arrival(ex.orders.select("order_id", "extracted_at")).write.mode("append").parquet(arrivals_path)
-        touched = ex.orders.select("order_id").unionByName(ex.order_items.select("order_id")).distinct()
-        lines = read(lines_path).join(touched, "order_id", "left_semi")
-        arrivals = read(arrivals_path).join(touched, "order_id", "left_semi").groupBy("order_id") \
-            .agg(F.min("order_arrived_at").alias("order_arrived_at"))
-        alerts.append(orphan_alerts(lines, arrivals), lines.select("row_no"))
+        extracts = split_batch(batch)
+        merge_arrivals(store, extracts.orders, extracts.order_items, notify)
         log.record(batch_id)
 
     stream = tagged_union(spark, folder, ["orders", "order_items"], max_files)
     return _run(stream.writeStream.foreachBatch(apply), f"{root}/checkpoint", trigger)
 
 
+def current_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose order is missing or came late, as of the last extract seen."""
+    version = orphan_store(spark, root).version()
+    alerts = due_alerts(version, version.applied)
+    return alerts if version.applied else alerts.limit(0)
+
+
 def stream_orphan_line_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Alert on lines whose order has not arrived within seven days."""
+    """Lines whose order has not arrived within seven days, once all extracts are read."""
     root = fresh_run_folder(spark, "stream-orphans")
     start_orphan_alert_stream(spark, folder, root)
-    return ChangeLog(spark, f"{root}/alerts", "row_no").current().orderBy("row_no")
+    return due_alerts(orphan_store(spark, root).version(), None).orderBy("row_no")
