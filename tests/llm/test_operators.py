@@ -1,6 +1,7 @@
 """Corpus operators against plain versions, on small rows made up here."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm import plain
 from tillstar.llm import decontamination, language_model, licenses, mixing, near_duplicates, quality_rules
 from tillstar.llm import repeated_bytes, repeated_passages, web_archives
+from tillstar.llm.license_texts import LICENSE_TEXTS
 
 LETTERS = "abcdefghij"
 
@@ -117,6 +119,27 @@ def test_license_templates():
         licenses.compile_template("x", "[the] licence")
 
 
+ALTERED = {
+    "mit": ("to use copy", "to use"), "bsd-2": ("are permitted", "for research are permitted"),
+    "bsd-3": ("without specific prior written permission", "without permission"), "isc": ("with or without fee", "without fee"),
+    "zlib": ("including commercial applications", "excluding commercial applications"),
+}
+
+
+def test_altered_license_texts_are_refused(spark):
+    """The full wording of each licence, with one mandatory passage changed, and cut short."""
+    texts = {}
+    for label, markup in LICENSE_TEXTS:
+        plain_text = re.sub(r"\[[^\[\]]*\]", " ", re.sub(r"\{\d+\}", "Example Company", markup))
+        assert ALTERED[label][0] in plain_text
+        texts[label] = plain_text, plain_text.replace(*ALTERED[label]), plain_text.rsplit(" ", 3)[0] + " only for research"
+    docs = [(i, x) for i, x in enumerate(x for three in texts.values() for x in three)]
+    got = {r.doc_id: (r.labels, r.score) for r in licenses.detect_licenses(
+        spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    want = [x for label in texts for x in ((label, 1), ("", 0), ("", 0))]
+    assert [got[i] for i in range(len(docs))] == want
+
+
 def test_language_model(spark, docs, monkeypatch):
     """With all words in the table, with some, and with none."""
     for head in (1 << 19, 40, 0):
@@ -247,7 +270,34 @@ def test_blocks_of_a_huge_source(spark):
     """10^13 words in blocks of 32: the extra blocks up to the middle and the end."""
     blocks, extra = 10 ** 13 // 32, 2 * 10 ** 11
     df = spark.createDataFrame([(blocks, extra, 0)], "blocks long, extra long, phase long")
-    assert tuple(df.selectExpr(mixing._chosen("blocks div 2"), mixing._chosen("blocks")).first()) == (extra // 2, extra)
+    assert tuple(df.selectExpr(mixing._due("blocks div 2"), mixing._due("blocks")).first()) == (extra // 2, extra)
+
+
+def test_shards_take_their_quota_of_whole_blocks(spark):
+    """Shards of 50, 3, 0, 4 and 200 words in blocks of 8: 11 of 33 blocks are taken."""
+    words, start, shards = [50, 3, 0, 4, 200], 0, []
+    for shard, n in enumerate(words):
+        shards.append((shard, 0, start, n, 33, 11, 5))
+        start += n
+    df = spark.createDataFrame(shards, "shard int, number int, start long, words long, blocks long, extra long, phase long")
+    got = mixing.choose_blocks(df, 8, seed=7).orderBy("shard").collect()
+    hashes = {r.k: r.h for r in spark.range(33).selectExpr("id as k", "xxhash64(7, 0, id) as h").collect()}
+    assert sum(r.due for r in got) == 11
+    open_block = False
+    for r in got:
+        begun = [k for k in range(33) if r.start <= 8 * k < r.start + r.words]
+        taken = [k for k in begun if r.threshold is not None and hashes[k] <= r.threshold]
+        assert len(taken) == r.due and abs(r.due - len(begun) / 3) < 1
+        assert r.carried == open_block
+        open_block = begun[-1] in taken if begun else open_block
+
+
+def test_the_mix_takes_whole_blocks(spark, monkeypatch):
+    """One-word texts show each block: all its words are taken equally often."""
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 700)
+    df = spark.range(3000).selectExpr("id as doc_id", "'a' as text", "'s' as source")
+    taken = [r.taken for r in mixing.mix_sources(df, block_words=10).collect()]
+    assert sorted(set(taken)) == [1, 2] and sum(taken) == 4500
 
 
 def test_sparse_sources_get_their_target(spark, monkeypatch):

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.llm.license_texts import LICENSE_TEXTS
 from tillstar.llm.tokens import PLAIN, Spans, blocks, word_hash, words
 
 #: Phrases that name a licence, and its label.
@@ -27,11 +28,9 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Notices as the licences' own texts word them, and their labels.
+#: Notices that name a licence, with their labels, and the licences' own texts.
 TEMPLATES = [
     ("mit", "under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-            "associated documentation files [the software] to deal in the software without restriction"),
     ("apache-2", "under the apache license version 2 [0] [the license]"),
     ("gpl-3", "under the [terms of the] gnu general public license [as published by the free software foundation] "
               "[either] version 3 [0] [of the license] [or [at your option] any later version]"),
@@ -39,12 +38,7 @@ TEMPLATES = [
               "[either] version 2 [0] [of the license] [or [at your option] any later version]"),
     ("cc-by-nc", "licensed under [a] [the] [creative commons] cc by nc [4] [3] [0]"),
     ("cc-by-nc", "creative commons attribution noncommercial [4] [3] [0] [international] [unported] license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided "
-            "that the following conditions are met"),
-    ("bsd-3", "neither the name of {8} nor the names of its contributors may be used to endorse or promote products "
-              "derived from this software without specific prior written permission"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is "
-            "hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
+    *LICENSE_TEXTS,
 ]
 
 

@@ -1,10 +1,11 @@
 """Mix sources to target weights by Sainte-Lague apportionment.
 
 The words of each source lie end to end in seeded order and are cut into
-blocks of equal size. The blocks to take are given to the sources one by one, each to the source with the highest quotient of its target
-and an odd number (1, 3, 5 ... for its first, second, third block). A source
-that gets more blocks than it has repeats all of them; the rest is spread
-evenly from a seeded start.
+blocks of equal size. The blocks to take are given to the sources one by one,
+each to the source with the highest quotient of its target and an odd number
+(1, 3, 5 ... for its first, second, third block). A source that gets more
+blocks than it has repeats all of them. The rest is split over its shards in
+whole blocks, and each shard takes the blocks with the smallest seeded hashes.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.tables import stored
@@ -63,13 +64,42 @@ def highest_quotients(target: np.ndarray, seats: int, most: np.ndarray) -> np.nd
     return given
 
 
-def _chosen(block: str) -> str:
-    """Extra blocks among the first ``block`` ones of a source: evenly spread.
-    The product is taken in decimals, as a long is too short for it in a
-    source of 10^11 words."""
+def _due(block: str) -> str:
+    """Extra blocks that the shards before ``block`` take together, so that all
+    shards take ``extra``. The product is taken in decimals, as a long is too
+    short for it in a source of 10^11 words."""
     return f"((cast({block} as decimal(18, 0)) * cast(extra as decimal(18, 0)) + phase) div greatest(blocks, 1))"
 
 
+def choose_blocks(shards: DataFrame, block_words: int, seed: int) -> DataFrame:
+    """Give each shard of a source its quota of extra blocks and choose them.
+
+    Needs ``shard``, ``number`` (of the source), ``start`` and ``words`` (where
+    the shard lies in its source), ``blocks``, ``extra`` and ``phase``. A block
+    belongs to the shard that it begins in. Adds ``due`` (the quota),
+    ``threshold`` (blocks with hashes up to it are taken; null for none) and
+    ``carried``: whether the block that runs into the shard is taken."""
+    key = ["shard", "number"]
+    given = shards.withColumns({"first": F.expr(f"(start + {block_words - 1}) div {block_words}"),
+                                "next": F.expr(f"(start + words + {block_words - 1}) div {block_words}")}) \
+        .withColumn("due", F.expr(f"{_due('next')} - {_due('first')}"))
+    ranked = given.where("due > 0").repartition(*key) \
+        .select(*key, "due", F.explode(F.sequence("first", F.col("next") - 1)).alias("block")) \
+        .select(*key, "due", _hash(F.col("block"), seed).alias("threshold"))
+    last = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*key).orderBy("threshold"))) \
+        .where("rank = due").select(*key, "threshold")
+    open_block = F.when(F.col("next") > F.col("first"),
+                        F.coalesce(_hash(F.col("next") - 1, seed) <= F.col("threshold"), F.lit(False)))
+    earlier = Window.partitionBy("number").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    return given.join(last, key, "left") \
+        .withColumn("carried", F.coalesce(F.last(open_block, ignorenulls=True).over(earlier), F.lit(False)))
+
+
+def _hash(block: Column, seed: int) -> Column:
+    """A seeded hash that differs between all blocks of a source."""
+    return F.xxhash64(F.lit(seed), F.col("number"), block)
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2,
                 block_words: int = 32, seed: int = 7) -> DataFrame:
     """Decide how many words of each document a mix of all sources takes.
@@ -105,19 +135,24 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     sharded = sized.join(named.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))) \
         .withColumn("shard", F.pmod(F.xxhash64("place"), F.lit(shards)).cast("int"))
     earlier = Window.partitionBy("number").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sharded.groupBy(*key).agg(F.sum("size").alias("words")) \
-        .select(*key, F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start"))
-    end = F.sum("size").over(Window.partitionBy(*key).orderBy("place", "doc_id", "size")
-                             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = sharded.withColumn("end", end).join(starts, key).withColumn("end", F.col("start") + F.col("end")) \
-        .withColumn("phase", F.pmod(F.xxhash64("number", F.lit(seed)), F.greatest("blocks", F.lit(1)))) \
-        .withColumn("extra", F.expr("quota % greatest(blocks, 1)"))
-
-    def taken(word: str) -> str:
-        """Words of extra blocks before ``word``."""
-        full = f"(({word}) div {block_words})"
-        return f"({_chosen(full)} * {block_words} + (({word}) % {block_words}) * " \
-               f"({_chosen(full + ' + 1')} - {_chosen(full)}))"
-
-    return placed.select("doc_id", "size", "source_size", "target", F.expr(
-        f"(quota div greatest(blocks, 1)) * size + {taken('end')} - {taken('end - size')}").cast("long").alias("taken"))
+    repeats = {"extra": F.expr("quota % greatest(blocks, 1)"),
+               "phase": F.pmod(F.xxhash64("number", F.lit(seed)), F.greatest("blocks", F.lit(1)))}
+    shares = stored(sharded.groupBy(*key, "blocks", "quota").agg(F.sum("size").alias("words"))
+                    .withColumn("start", F.coalesce(F.sum("words").over(earlier), F.lit(0))).withColumns(repeats), "shard-words")
+    chosen = choose_blocks(shares, block_words, seed).select(*key, "start", "threshold", "carried")
+    upto = F.sum("size").over(Window.partitionBy(*key).orderBy("place", "doc_id", "size")
+                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = sharded.withColumn("upto", upto).join(chosen, key).withColumn("end", F.col("start") + F.col("upto")) \
+        .withColumn("begin", F.col("end") - F.col("size"))
+
+    def words_taken(total: Column, block: Column) -> Column:
+        """``total`` and the document's words in an extra block, if it is taken."""
+        taken = F.when(block * block_words < F.col("start"), F.col("carried")) \
+            .otherwise(_hash(block, seed) <= F.col("threshold"))
+        inside = F.least("end", (block + 1) * block_words) - F.greatest("begin", block * block_words)
+        return total + F.when(taken, inside).otherwise(F.lit(0))
+
+    its_blocks = F.sequence(F.expr(f"begin div {block_words}"), F.expr(f"(end - 1) div {block_words}"))
+    extra_words = F.when(F.col("size") > 0, F.aggregate(its_blocks, F.lit(0).cast("long"), words_taken)).otherwise(F.lit(0))
+    return placed.select("doc_id", "size", "source_size", "target",
+                         (F.expr("quota div greatest(blocks, 1)") * F.col("size") + extra_words).cast("long").alias("taken"))
