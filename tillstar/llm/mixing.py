@@ -22,6 +22,9 @@ from tillstar.llm.tables import stored
 #: with the corpus, so that no task has to sum up a whole source.
 SHARD_WORDS = 4_000_000
 
+#: Shards whose blocks one task ranks.
+RANKED_SHARDS = 8
+
 
 def source_targets(sizes: Sequence[int], weights: Sequence[float], share: float, most: float) -> np.ndarray:
     """Words to take from each source: ``share`` of all words split by weight,
@@ -71,19 +74,20 @@ def _due(block: str) -> str:
     return f"((cast({block} as decimal(18, 0)) * cast(extra as decimal(18, 0)) + phase) div greatest(blocks, 1))"
 
 
-def choose_blocks(shards: DataFrame, block_words: int, seed: int) -> DataFrame:
+def choose_blocks(shards: DataFrame, block_words: int, seed: int, tasks: int = 1) -> DataFrame:
     """Give each shard of a source its quota of extra blocks and choose them.
 
     Needs ``shard``, ``number`` (of the source), ``start`` and ``words`` (where
     the shard lies in its source), ``blocks``, ``extra`` and ``phase``. A block
     belongs to the shard that it begins in. Adds ``due`` (the quota),
     ``threshold`` (blocks with hashes up to it are taken; null for none) and
-    ``carried``: whether the block that runs into the shard is taken."""
+    ``carried``: whether the block that runs into the shard is taken. The blocks
+    are ranked in ``tasks`` tasks: the few rows given do not show their number."""
     key = ["shard", "number"]
     given = shards.withColumns({"first": F.expr(f"(start + {block_words - 1}) div {block_words}"),
                                 "next": F.expr(f"(start + words + {block_words - 1}) div {block_words}")}) \
         .withColumn("due", F.expr(f"{_due('next')} - {_due('first')}"))
-    ranked = given.where("due > 0").repartition(*key) \
+    ranked = given.where("due > 0").repartition(tasks, *key) \
         .select(*key, "due", F.explode(F.sequence("first", F.col("next") - 1)).alias("block")) \
         .select(*key, "due", _hash(F.col("block"), seed).alias("threshold"))
     last = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*key).orderBy("threshold"))) \
@@ -139,7 +143,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
                "phase": F.pmod(F.xxhash64("number", F.lit(seed)), F.greatest("blocks", F.lit(1)))}
     shares = stored(sharded.groupBy(*key, "blocks", "quota").agg(F.sum("size").alias("words"))
                     .withColumn("start", F.coalesce(F.sum("words").over(earlier), F.lit(0))).withColumns(repeats), "shard-words")
-    chosen = choose_blocks(shares, block_words, seed).select(*key, "start", "threshold", "carried")
+    chosen = choose_blocks(shares, block_words, seed, shards // RANKED_SHARDS + 1).select(*key, "start", "threshold", "carried")
     upto = F.sum("size").over(Window.partitionBy(*key).orderBy("place", "doc_id", "size")
                               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = sharded.withColumn("upto", upto).join(chosen, key).withColumn("end", F.col("start") + F.col("upto")) \
