@@ -119,6 +119,7 @@ def test_license_templates():
         licenses.compile_template("x", "[the] licence")
 
 
+#: Made up for the test: a passage of each licence and what replaces it.
 ALTERED = {
     "mit": ("to use copy", "to use"), "bsd-2": ("are permitted", "for research are permitted"),
     "bsd-3": ("without specific prior written permission", "without permission"), "isc": ("with or without fee", "without fee"),
