@@ -50,3 +50,19 @@ def test_products_are_looked_up_once(spark, sf0001, job):
     plan = executed_plan(job(spark, sf0001)).split("== Initial Plan ==")[0]
     scans = [line for line in plan.splitlines() if "FileScan" in line and "shop_products" in line]
     assert len(scans) == 1 and "product_name" not in scans[0] and "supplier" not in scans[0]
+
+
+def test_lines_are_shuffled_once_for_the_fact(spark, sf0001):
+    """Copies, orders and products are all found where the lines lie after one shuffle by order."""
+    lines = Star.load(spark, sf0001).sales_lines
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id#\d+L?, \d+\), REPARTITION_BY_COL", plan)) == 1
+    assert not re.search(r"Exchange hashpartitioning\((order_item_id|product_id#\d+L?, salt)", plan)
+
+
+def test_a_large_catalog_is_met_by_parts(spark, sf0001, monkeypatch):
+    expected = Star.load(spark, sf0001).sales_lines
+    monkeypatch.setattr(model, "BROADCAST_PRODUCTS", 0)
+    by_parts = Star.load(spark, sf0001).sales_lines
+    assert "salt" in by_parts._jdf.queryExecution().executedPlan().toString()
+    assert by_parts.count() == expected.count() and by_parts.exceptAll(expected).isEmpty()
