@@ -22,6 +22,7 @@ from tillstar.functions.values import ascii_trim
 from tillstar.operators.dedup import distinct_source_rows
 from tillstar.operators.keys import consecutive_pairs, dense_sequence, running_total
 from tillstar.plans.model import Star
+from tillstar.session import stored
 
 
 def _sum(c: str, alias: str | None = None):
@@ -102,7 +103,8 @@ def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     per = s.groupBy("customer_id").agg(
         F.max("order_date").alias("_last"), F.count_distinct("order_id").alias("frequency"),
         _sum("net_revenue", "monetary"))
-    overall_last = s.agg(F.max("order_date")).first()[0]
+    per = stored(per, "customer-sales")
+    overall_last = per.agg(F.max("_last")).first()[0]
     per = per.withColumn("recency_days", F.datediff(F.lit(overall_last), "_last").cast("int")).drop("_last")
     n = F.lit(per.count())
 
