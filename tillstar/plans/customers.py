@@ -125,8 +125,8 @@ def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_pareto_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customers ranked by completed net revenue with their cumulative share."""
     s = Star.load(spark, folder).completed
-    per = s.groupBy("customer_id").agg(_sum("net_revenue"))
-    total = s.agg(F.sum("net_revenue").cast(SUM_TYPE)).first()[0]
+    per = stored(s.groupBy("customer_id").agg(_sum("net_revenue")), "customer-sales")
+    total = per.agg(F.sum("net_revenue").cast(SUM_TYPE)).first()[0]
     ranked = running_total(per, [F.desc("net_revenue"), "customer_id"], "net_revenue", "rank", "_cum")
     return ranked.select("customer_id", "rank", "net_revenue",
                          pct("_cum", F.lit(total)).alias("cumulative_share_pct")).orderBy("rank")
