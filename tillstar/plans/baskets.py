@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import rounded_ratio
 from tillstar.operators import baskets as ops
 from tillstar.plans.model import Star
+from tillstar.session import stored
 
 
-def completed_baskets(star: Star) -> DataFrame:
-    return ops.baskets(star.completed)
+def completed_baskets(star: Star) -> tuple[DataFrame, DataFrame]:
+    """The baskets, and the ids of all completed orders: one without any known
+    item still counts as an order. Both read one stored copy."""
+    held = stored(star.completed.select("order_id", "product_id").distinct(), "baskets")
+    return ops.baskets(held), held.select("order_id").distinct()
 
 
 def copurchase_pairs(star: Star, min_orders: int = 5) -> DataFrame:
     """Pairs of products in at least ``min_orders`` completed orders."""
-    b = completed_baskets(star)
-    n = star.completed.select("order_id").distinct().count()
+    b, orders = completed_baskets(star)
+    n = orders.count()
     _items, pairs = ops.frequent_pairs(b, min_orders)
     return pairs.select(F.col("a").alias("product_a"), F.col("b").alias("product_b"), "orders",
                         rounded_ratio("orders", F.lit(n), 100, 4, "decimal(12,4)").alias("support_pct")) \
@@ -36,8 +40,8 @@ def product_copurchase_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequent_sets(star: Star, min_support: float = 0.001) -> DataFrame:
     """Every set of 1 to 3 products in at least ``min_support`` of the orders."""
-    b = completed_baskets(star)
-    n = star.completed.select("order_id").distinct().count()
+    b, orders = completed_baskets(star)
+    n = orders.count()
     threshold = min_support * n
     items, pairs = ops.frequent_pairs(b, threshold)
     triples = ops.frequent_triples(b, pairs, threshold)
@@ -54,8 +58,8 @@ def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def association_rules(star: Star, min_orders: int = 5, min_confidence: float = 0.05) -> DataFrame:
     """Rules a -> b with confidence both/orders(a) and lift confidence/(orders(b)/N)."""
-    b = completed_baskets(star)
-    n = star.completed.select("order_id").distinct().count()
+    b, orders = completed_baskets(star)
+    n = orders.count()
     _items, pairs = ops.frequent_pairs(b, min_orders)
     counts = ops.item_counts(b)
     both_ways = pairs.select("a", "b", F.col("orders").alias("both")).unionByName(
@@ -77,7 +81,7 @@ def product_association_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def copurchase_components(star: Star, min_orders: int = 20) -> DataFrame:
     """Products grouped by links of at least ``min_orders`` shared completed orders."""
-    b = completed_baskets(star)
+    b, _orders = completed_baskets(star)
     _items, pairs = ops.frequent_pairs(b, min_orders)
     nodes = b.select("product_id").distinct()
     labels = ops.connected_components(nodes, pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")),
