@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests import fixtures
-from tillstar.operators.keys import dense_sequence, running_total
+from tillstar.operators.keys import dense_sequence, range_sequence, running_total
 from tillstar.plans import kpis, sales
 from tillstar.plans.model import Star
 from tillstar.sources.extracts import extracts_from_frames
@@ -81,3 +81,12 @@ def test_components_on_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(n - 1)] + [(1001, 1000)], "src long, dst long")
     out = {r.id: r.component_id for r in connected_components(nodes, edges).collect()}
     assert all(out[i] == 0 for i in range(n)) and out[1000] == out[1001] == 1000
+
+
+def test_numbering_without_a_stored_copy(spark):
+    rows = [(None, 1), (None, 2), *((i % 977, i) for i in range(3000)), (2 ** 60, 5)]
+    df = spark.createDataFrame(rows, "k long, v long").repartition(7)
+    out = range_sequence(df, ["k", "v"], "n").orderBy("n").collect()
+    assert [r.n for r in out] == list(range(1, 3004))
+    assert [(r.k, r.v) for r in out] == sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    assert range_sequence(df.limit(0), ["k", "v"], "n").count() == 0

@@ -1,5 +1,6 @@
 import json
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from tests import fixtures
 from tillstar.plans import kpis, warehouse
 from tillstar.plans.model import Star
+from tillstar.session import checkpoint_root
 
 
 def counts(df, value="rows"):
@@ -74,6 +76,16 @@ def test_restart_after_stop_matches_uninterrupted_run(spark, scratch):
     assert counts(out)["fact_sales"] == 7
 
 
+def test_restart_stores_the_sales_lines_once(spark, scratch):
+    """Beside the published facts, no run leaves another copy of the lines behind."""
+    folder = Path(checkpoint_root(spark).removeprefix("file:")) / "tillstar-runs"
+    before = set(folder.glob("*"))
+    warehouse.restart_after_stop(Star(fixtures.extracts(spark)), f"{scratch}/a", f"{scratch}/b")
+    left = {p.name.rsplit("-", 1)[0]: spark.read.parquet(str(p)).count() for p in set(folder.glob("*")) - before}
+    assert [name for name, rows in left.items() if rows >= 7] == ["order-lines"]
+    assert len([p for p in set(folder.glob("*")) - before if p.name.startswith("order-lines")]) == 1
+
+
 def test_partitioned_layout_keeps_null_and_empty_status(spark, scratch):
     orders = list(fixtures.ORDERS)
     orders[0] = (*orders[0][:3], None, *orders[0][4:])
