@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tillstar.plans import kpis, model, sales
+from tillstar.plans import kpis, model, quality, sales
 from tillstar.plans.model import Star
 
 KPI_JOBS = ["kpi_revenue_overview", "kpi_monthly_trend", "kpi_channel_revenue", "kpi_top_products",
@@ -66,3 +66,7 @@ def test_a_large_catalog_is_met_by_parts(spark, sf0001, monkeypatch):
     by_parts = Star.load(spark, sf0001).sales_lines
     assert "salt" in by_parts._jdf.queryExecution().executedPlan().toString()
     assert by_parts.count() == expected.count() and by_parts.exceptAll(expected).isEmpty()
+
+
+def test_profile_counts_each_id_by_itself(spark, sf0001):
+    assert "Expand" not in executed_plan(quality.source_extract_profile(spark, sf0001))
