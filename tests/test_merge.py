@@ -79,3 +79,16 @@ def test_incremental_per_extract_with_late_rows(spark, scratch):
     assert normalized(got.collect()) == normalized(expected.collect())
     assert {r.status for r in got.where("order_id = 10").collect()} == {"returned"}
     assert got.where("order_id = 13").count() == 1
+
+
+def test_order_statuses_take_one_shuffle(spark):
+    day = dt.datetime(2025, 1, 5)
+    rows = [(1, None, 0, 1), (1, None, 1, 2), (2, None, 0, 3), (2, "returned", 1, 4), (3, "completed", 1, 6),
+            (3, "returned", 0, 5), (3, "completed", 1, 6)]
+    orders = spark.createDataFrame([(o, s, day + dt.timedelta(days=d), n) for o, s, d, n in rows],
+                                   "order_id long, status string, extracted_at timestamp, row_no long")
+    out = merge.order_statuses(orders)
+    assert sorted(map(tuple, out.collect())) == [
+        (1, None, None, 2, False), (2, "returned", None, 2, True), (3, "completed", "returned", 2, True)]
+    plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange") == 1

@@ -18,11 +18,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.dedup import distinct_source_rows, first_version, latest_version
+from tillstar.operators.dedup import distinct_source_rows
 from tillstar.plans.model import Star, build_dim_customer, build_dim_product
 from tillstar.plans.upkeep import GrowingWarehouse
 from tillstar.plans.warehouse import publish, published_versions
-from tillstar.session import fresh_run_folder
+from tillstar.session import fresh_run_folder, stored
 from tillstar.sources.extracts import Extracts
 
 
@@ -145,23 +145,26 @@ def status_merge(star: Star, root: str) -> DataFrame:
     only for the lines whose order status differs, which is how the status
     of existing fact rows is updated without rewriting the others."""
     table = ChangeLog(star.spark, f"{root.rstrip('/')}/fact", "row_no")
-    orders = star.distinct_orders
-    first = first_version(orders, "order_id").select("order_id", "status")
-    latest = star.latest_orders.select("order_id", "status")
+    orders = stored(order_statuses(star.extracts.orders), "order-statuses")
+    first, latest = (orders.select("order_id", F.col(c).alias("status")) for c in ("first_status", "status"))
     table.append(merge_status(star.sales_lines.select("row_no", "order_id", "status"), first))
-    stored = table.current()
-    merged = merge_status(stored, latest)
-    changed_rows = merged.join(stored.select("row_no", F.col("status").alias("_old")), "row_no") \
-        .where(~F.col("status").eqNullSafe(F.col("_old"))).drop("_old")
-    table.append(changed_rows)
-    fact = table.current()
-    per_order = fact.groupBy("order_id").agg(F.count(F.lit(1)).alias("fact_rows"))
-    versions = orders.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("versions"), F.count_distinct(F.struct("status")).alias("_statuses"))
-    out = per_order.join(latest, "order_id").join(first.withColumnRenamed("status", "first_status"), "order_id") \
-        .join(versions, "order_id")
-    return out.select("order_id", "status", "first_status", "versions",
-                      (F.col("_statuses") > 1).alias("changed"), "fact_rows").orderBy("order_id")
+    before = table.current().withColumn("_old", F.col("status"))
+    table.append(merge_status(before, latest).where(~F.col("status").eqNullSafe(F.col("_old"))).drop("_old"))
+    per_order = table.current().groupBy("order_id").agg(F.count(F.lit(1)).alias("fact_rows"))
+    return per_order.join(orders, "order_id").select(
+        "order_id", "status", "first_status", "versions", "changed", "fact_rows").orderBy("order_id")
+
+
+def order_statuses(orders: DataFrame) -> DataFrame:
+    """Per order its latest and first status, the number of its versions and
+    whether any two differ in status (null equals null), from one shuffle."""
+    rows = distinct_source_rows(orders.select("order_id", "status", "extracted_at", "row_no").repartition("order_id"))
+    status, place = F.struct("status"), F.struct("extracted_at", "row_no")
+    return rows.groupBy("order_id").agg(
+        F.max_by(status, place).alias("_latest"), F.min_by(status, place).alias("_first"),
+        F.count(F.lit(1)).alias("versions"), (F.min(status) != F.max(status)).alias("changed")) \
+        .select("order_id", F.col("_latest.status").alias("status"), F.col("_first.status").alias("first_status"),
+                "versions", "changed")
 
 
 def fact_status_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,9 +213,9 @@ class ChangeLog:
         changes = self._read()
         if changes is None:
             return None
-        latest = changes.groupBy(self.key).agg(F.max("change_seq").alias("change_seq"))
-        return changes.join(latest, [self.key, "change_seq"]).where(~F.col("deleted")) \
-            .drop("change_seq", "deleted")
+        state = F.struct(*[c for c in changes.columns if c not in (self.key, "change_seq")])
+        return changes.groupBy(self.key).agg(F.max_by(state, "change_seq").alias("_state")) \
+            .select(self.key, "_state.*").where(~F.col("deleted")).drop("deleted")
 
 
 class IncrementalLoader:
