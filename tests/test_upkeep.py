@@ -116,3 +116,15 @@ def test_no_rows(spark, scratch):
     assert upkeep.even_cuts(empty, 2) == []
     warehouse = upkeep.refresh_at(empty, scratch, [])
     assert all(df.count() == 0 for df in warehouse.tables().values())
+
+
+def test_changed_dates_are_those_of_the_changes(spark, scratch):
+    warehouse = upkeep.GrowingWarehouse(spark, scratch, span=20)
+    rows = fixtures.extracts(spark)
+    versions = [warehouse.version()]
+    for orders in (rows.orders.where("order_id < 40"), rows.orders):
+        versions.append(warehouse.apply_rows(rows.__class__(rows.customers, rows.products, orders, rows.order_items)))
+    for since, until in zip(versions, versions[1:]):
+        expected = {r.date_id for r in warehouse.changes(since, until).collect()}
+        dates = [r.date_id for r in warehouse.changed_dates(since, until).collect()]
+        assert set(dates) == expected and len(dates) == len(expected)

@@ -237,11 +237,10 @@ class IncrementalLoader:
 
     def apply_rows(self, batch: Extracts) -> DataFrame:
         """Merge one batch of raw rows. Returns the sale dates (``date_id``)
-        whose fact rows changed, before or after, materialised in a reliable
-        checkpoint."""
+        whose fact rows changed, before or after."""
         before = self.warehouse.version()
         after = self.warehouse.apply_rows(batch)
-        return self.warehouse.changes(before, after).select("date_id").distinct().checkpoint(eager=True)
+        return stored(self.warehouse.changed_dates(before, after), "changed-dates")
 
     def fact(self) -> DataFrame | None:
         """The current fact with the source position of each line."""

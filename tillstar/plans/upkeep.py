@@ -15,6 +15,7 @@ that stopped part-way left no published trace and is applied again.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,12 +117,19 @@ class GrowingWarehouse(BucketStore):
         return products.join(before, "product_id", "left") \
             .where(F.col("_known").isNull() | ~F.col("unit_cost").eqNullSafe(F.col("_cost"))).select("product_id").distinct()
 
-    def changes(self, since: Version, until: Version) -> DataFrame:
+    def changed_dates(self, since: Version, until: Version) -> DataFrame:
+        """The distinct ``date_id`` of :meth:`changes`. All rows of a bucket that
+        ``since`` lacks are changes, so only the other buckets are compared."""
+        fresh = [bucket for name, bucket in until.folders if name == "fact_sales" and (name, bucket) not in since.folders]
+        compared = self.changes(since, until, besides=fresh).select("date_id")
+        return compared.unionByName(until.read("fact_sales", fresh).select("date_id")).distinct()
+
+    def changes(self, since: Version, until: Version, besides: Iterable[int] = ()) -> DataFrame:
         """Fact rows that are not the same in both versions, with ``change``:
         ``removed`` as they were, ``added`` as they are. Only buckets that were
-        rewritten in between are read."""
+        rewritten in between are read, and none of those ``besides``."""
         moved = [bucket for name, bucket in {*since.folders, *until.folders} if name == "fact_sales"
-                 and since.folders.get((name, bucket)) != until.folders.get((name, bucket))]
+                 and bucket not in besides and since.folders.get((name, bucket)) != until.folders.get((name, bucket))]
         before, after = since.read("fact_sales", moved), until.read("fact_sales", moved)
         both = before.withColumn("_side", F.lit(-1)).unionByName(after.withColumn("_side", F.lit(1)))
         left = both.groupBy(*schemas.FACT_COLUMNS).agg(F.sum("_side").alias("_side")).where("_side != 0")
