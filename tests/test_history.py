@@ -109,6 +109,13 @@ def test_months_after_their_close(spark):
         (dt.date(2024, 1, 1), 1 + 4 + 32 + 128, 2 + 8 + 16 + 64, 4 + 32 + 128, 1 + 2 + 8 + 16 + 64), (dt.date(2024, 2, 1), 32, 0, 0, 32))
 
 
+def test_months_are_compared_without_moving_lines_again(spark):
+    """Lines are dealt by order once and summed where they are."""
+    got = history.month_restatement(star(spark, orders=[order(1, "2024-01-05", "2024-01-06")], lines=[line(1, 1, 1, 1, "1.00")]))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(order_id" in plan and "hashpartitioning(row_no" not in plan
+
+
 def test_change_drivers_add_up(spark):
     """Cup: 2 for 20, then 3 for 33: 10 more by volume, 3 by price. Product 2
     ends, 3 starts, the unknown 9 has no category; 2026 has no year before."""

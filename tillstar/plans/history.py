@@ -12,7 +12,7 @@ from tillstar.operators.asof import join_in_force, validity
 from tillstar.operators.dedup import distinct_source_rows
 from tillstar.operators.keys import dense_sequence
 from tillstar.plans.kpis import COMPLETED
-from tillstar.plans.model import PRODUCT_SALTS, Star
+from tillstar.plans.model import Star, typed_lines
 
 
 def _total(column) -> Column:
@@ -91,25 +91,28 @@ def month_restatement(star: Star, close_days: int = 5) -> DataFrame:
     Each order is looked up as it stood at the close of the months it was ever
     dated in, so one pass over the extracts serves all months. A line counts at
     close if the extracts until then put it in the fact."""
-    closes = F.timestamp_seconds((F.unix_date(F.add_months("dated", 1)) + close_days) * 86400)
-    versions = distinct_source_rows(star.extracts.orders.select(
-        "order_id", "customer_id", "order_date", "status", "extracted_at", "row_no")) \
-        .withColumn("order_date", parse_date("order_date"))
-    months = versions.where("order_date is not null").select(
-        "order_id", F.trunc("order_date", "month").alias("dated")).distinct().withColumn("closed_at", closes)
-    then = versions.join(months, "order_id").where("extracted_at < closed_at").groupBy("order_id", "dated", "closed_at").agg(
-        F.max_by(F.struct("customer_id", "order_date", "status"), F.struct("extracted_at", "row_no")).alias("o")) \
-        .where((F.col("o.status") == COMPLETED) & F.col("o.customer_id").isNotNull()
-               & (F.trunc("o.order_date", "month") == F.col("dated"))).select("order_id", "dated", "closed_at")
-    lines = star.typed_lines.where(F.size("bad_fields") == 0).select(
-        "row_no", "order_id", "product_id", "extracted_at",
+    month = F.trunc(parse_date("order_date"), "month")
+    orders = star.extracts.orders
+    closes = orders.select(month.alias("dated")).where("dated is not null").distinct().select(_close("dated", close_days))
+    # Dealt by order first, the versions are shuffled once for all that is asked of them.
+    versions = distinct_source_rows(orders.select(
+        "order_id", "customer_id", "order_date", "status", "extracted_at", "row_no").repartition("order_id"))
+    months = versions.select("order_id", month.alias("dated")).where("dated is not null").distinct() \
+        .withColumn("closed_at", _close("dated", close_days))
+    counts = F.coalesce((F.col("status") == COMPLETED) & F.col("customer_id").isNotNull() & (month == F.col("dated")), F.lit(False))
+    place, known = F.struct("extracted_at", "row_no"), F.col("extracted_at") < F.col("closed_at")
+    looks = versions.join(months, "order_id").withColumn("counts", counts).groupBy("order_id", "dated", "closed_at").agg(
+        F.max_by("counts", F.when(known, place)).alias("then"), F.max_by("counts", place).alias("now")).where("then or now")
+
+    by_order = star.extracts.order_items.where("order_id is not null").repartition("order_id")
+    lines = typed_lines(by_order).where(F.size("bad_fields") == 0).select(
+        "order_item_id", "order_id", "product_id", "extracted_at",
         round4(round4(F.col("quantity") * F.col("unit_price")) * (1 - F.col("discount"))).alias("net"))
-    closed = _without_uncosted(lines.join(then, "order_id").where("extracted_at < closed_at"), star.extracts.products,
-                               months.select("closed_at").distinct())
-    current = star.completed.select("row_no", F.trunc("order_date", "month").alias("dated"), F.col("net_revenue").alias("net"))
-    both = closed.select("row_no", "dated", "net", F.lit(True).alias("then"), F.lit(False).alias("now")).unionByName(
-        current.withColumn("then", F.lit(False)).withColumn("now", F.lit(True)))
-    lined = both.groupBy("row_no", "dated").agg(F.max("net").alias("net"), F.max("then").alias("then"), F.max("now").alias("now"))
+    looked = star.with_products(lines.join(looks, "order_id"), _uncosted(star.extracts.products, closes))
+    costed_then = ~F.coalesce(F.array_contains("uncosted_at", F.col("closed_at")), F.lit(False))
+    lined = looked.select(
+        "dated", "net", (F.coalesce("then", F.lit(False)) & F.coalesce(known, F.lit(False)) & costed_then).alias("then"),
+        (F.col("now") & ~F.coalesce("uncosted_now", F.lit(False))).alias("now")).where("then or now")
 
     def total(condition: str) -> Column:
         return _total(F.when(F.expr(condition), F.col("net")))
@@ -119,18 +122,23 @@ def month_restatement(star: Star, close_days: int = 5) -> DataFrame:
         total("then and not now").alias("removed_revenue"), total("now").alias("current_revenue")).orderBy("month")
 
 
-def _without_uncosted(lines: DataFrame, products: DataFrame, closes: DataFrame) -> DataFrame:
-    """``lines`` without those whose product was known at ``closed_at`` with a
-    malformed cost, which keeps a line out of the fact. ``closes`` has one row a
-    month. Such products are met by parts of their lines, as one may sell most."""
+def _close(dated: str, close_days: int) -> Column:
+    """When the books of the month ``dated`` close."""
+    return F.timestamp_seconds((F.unix_date(F.add_months(dated, 1)) + close_days) * 86400).alias("closed_at")
+
+
+def _uncosted(products: DataFrame, closes: DataFrame) -> DataFrame:
+    """Products that were known with a malformed cost, which keeps their lines out
+    of the fact: ``uncosted_now``, and at which of the ``closes`` (one row a month)."""
     costs = distinct_source_rows(products.select("product_id", "unit_cost", "extracted_at", "row_no"))
     suspects = costs.where(parse_money("unit_cost").isNull()).select("product_id").distinct()
-    then = costs.join(suspects, "product_id").join(F.broadcast(closes), F.col("extracted_at") < F.col("closed_at")) \
-        .groupBy("product_id", "closed_at").agg(F.max_by(F.struct("unit_cost"), F.struct("extracted_at", "row_no")).alias("p")) \
-        .where(parse_money("p.unit_cost").isNull())
-    then = then.select("product_id", "closed_at", F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_SALTS - 1))).alias("salt"))
-    return lines.withColumn("salt", F.pmod(F.xxhash64("row_no"), F.lit(PRODUCT_SALTS)).cast("int")) \
-        .join(then, ["product_id", "closed_at", "salt"], "left_anti")
+    costs = costs.withColumn("malformed", parse_money("unit_cost").isNull()).join(suspects, "product_id")
+    place = F.struct("extracted_at", "row_no")
+    now = costs.groupBy("product_id").agg(F.max_by("malformed", place).alias("uncosted_now"))
+    then = costs.join(F.broadcast(closes), F.col("extracted_at") < F.col("closed_at")).groupBy("product_id", "closed_at") \
+        .agg(F.max_by("malformed", place).alias("malformed")).where("malformed") \
+        .groupBy("product_id").agg(F.collect_set("closed_at").alias("uncosted_at"))
+    return now.join(then, "product_id", "left")
 
 
 # -- jobs over a folder of extracts --------------------------------------------------------
