@@ -126,6 +126,16 @@ def test_report_bundle_sums_agree(spark, scratch):
     lines = list(fixtures.LINES)
     lines[0] = (*lines[0][:3], "3", *lines[0][4:])
     warehouse.report_bundle(Star(fixtures.extracts(spark, lines=lines)), scratch)
+def test_changed_rows_are_counted_and_equal_tables_not_shuffled(spark, monkeypatch):
+    rows = [("a", "1"), ("a", "1"), ("b", ""), ("", "b"), ("c", "3")]
+    table = spark.createDataFrame(rows, "x string, y string")
+    changed = spark.createDataFrame([("a", "1"), ("b", ""), ("", "b"), ("c", "4")], table.schema)
+    assert warehouse.compare_rows(table, changed) == (5, 4, 2)
+    assert warehouse.compare_rows(table, table.limit(0)) == (5, 0, 5)
+    monkeypatch.setattr(type(table), "exceptAll", None)
+    assert warehouse.compare_rows(table, spark.createDataFrame(rows[::-1], table.schema)) == (5, 5, 0)
+
+
     again = warehouse.read_reports(spark, scratch)["kpi_revenue_overview"].first().total_net_revenue
     assert again == total + 40
 
