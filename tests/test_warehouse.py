@@ -102,12 +102,33 @@ def test_partitioned_layout_keeps_null_and_empty_status(spark, scratch):
     assert "PartitionFilters: [isnotnull(status_slice" in plan
 
 
+def test_the_fact_is_written_without_another_copy_of_its_lines(spark, scratch):
+    folder = Path(checkpoint_root(spark).removeprefix("file:")) / "tillstar-runs"
+    before = set(folder.glob("*"))
+    fact = Star(fixtures.extracts(spark)).fact_sales
+    warehouse.write_fact(fact, f"{scratch}/fact")
+    assert set(folder.glob("*")) == before
+    assert [r.sale_id for r in warehouse.read_fact(spark, f"{scratch}/fact").orderBy("order_item_id").collect()] == [*range(1, 8)]
+    fact.collect()
+    assert "ReusedExchange" in fact._jdf.queryExecution().executedPlan().toString()
+
+
 def test_csv_roundtrip_is_lossless(spark, odd, scratch):
     out = warehouse.csv_roundtrip(Star.load(spark, odd), scratch)
     for r in out.collect():
         assert r.mismatched_rows == 0 and r.rows_read == r.rows_written > 0
 
 
+def test_changed_rows_are_counted_and_equal_tables_not_shuffled(spark, monkeypatch):
+    rows = [("a", "1"), ("a", "1"), ("b", ""), ("", "b"), ("c", "3")]
+    table = spark.createDataFrame(rows, "x string, y string")
+    changed = spark.createDataFrame([("a", "1"), ("b", ""), ("", "b"), ("c", "4")], table.schema)
+    assert warehouse.compare_rows(table, changed) == (5, 4, 2)
+    assert warehouse.compare_rows(table, table.limit(0)) == (5, 0, 5)
+    monkeypatch.setattr(type(table), "exceptAll", None)
+    assert warehouse.compare_rows(table, spark.createDataFrame(rows[::-1], table.schema)) == (5, 5, 0)
+
+
 def test_an_export_replaces_the_one_before(spark, scratch):
     for value in ("old", "new"):
         warehouse.export_tables({"notes": spark.createDataFrame([(1, value)], "id long, note string")}, scratch)
@@ -126,16 +147,6 @@ def test_report_bundle_sums_agree(spark, scratch):
     lines = list(fixtures.LINES)
     lines[0] = (*lines[0][:3], "3", *lines[0][4:])
     warehouse.report_bundle(Star(fixtures.extracts(spark, lines=lines)), scratch)
-def test_changed_rows_are_counted_and_equal_tables_not_shuffled(spark, monkeypatch):
-    rows = [("a", "1"), ("a", "1"), ("b", ""), ("", "b"), ("c", "3")]
-    table = spark.createDataFrame(rows, "x string, y string")
-    changed = spark.createDataFrame([("a", "1"), ("b", ""), ("", "b"), ("c", "4")], table.schema)
-    assert warehouse.compare_rows(table, changed) == (5, 4, 2)
-    assert warehouse.compare_rows(table, table.limit(0)) == (5, 0, 5)
-    monkeypatch.setattr(type(table), "exceptAll", None)
-    assert warehouse.compare_rows(table, spark.createDataFrame(rows[::-1], table.schema)) == (5, 5, 0)
-
-
     again = warehouse.read_reports(spark, scratch)["kpi_revenue_overview"].first().total_net_revenue
     assert again == total + 40
 
