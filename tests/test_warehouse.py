@@ -113,6 +113,12 @@ def test_the_fact_is_written_without_another_copy_of_its_lines(spark, scratch):
     assert "ReusedExchange" in fact._jdf.queryExecution().executedPlan().toString()
 
 
+def test_stored_facts_are_compressed_well(spark, scratch):
+    warehouse.quarantine_refresh(Star(fixtures.extracts(spark)), scratch)
+    files = [*Path(scratch).glob("tables/*/fact_sales/*/*.parquet")]
+    assert files and all(p.name.endswith(".zstd.parquet") for p in files)
+
+
 def test_csv_roundtrip_is_lossless(spark, odd, scratch):
     out = warehouse.csv_roundtrip(Star.load(spark, odd), scratch)
     for r in out.collect():
