@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests import fixtures
 from tillstar.plans import kpis, warehouse
 from tillstar.plans.model import Star
+from tillstar.schemas import SOURCES
 from tillstar.session import checkpoint_root
 
 
@@ -255,3 +256,12 @@ def test_csv_extracts_load_by_header(spark, scratch):
         warehouse.export_csv(df, f"{scratch}/{names[name]}.csv", df.columns[::-1])
     loaded = warehouse.load_from_csv(spark, scratch)
     assert loaded.exceptAll(Star(extracts).fact_sales.select(loaded.columns)).isEmpty() and loaded.count() == 7
+
+
+def test_compressed_csv_extracts_load_alike(spark, scratch):
+    extracts = fixtures.extracts(spark)
+    for name, df in extracts.by_name().items():
+        warehouse.export_csv(df, f"{scratch}/{SOURCES[name][0]}.csv", df.columns, "gzip")
+    assert [*Path(scratch).glob("shop_orders.csv/*.csv.gz")]
+    loaded = warehouse.load_from_csv(spark, scratch)
+    assert loaded.exceptAll(Star(extracts).fact_sales.select(loaded.columns)).isEmpty() and loaded.count() == 7
