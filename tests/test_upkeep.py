@@ -128,3 +128,19 @@ def test_changed_dates_are_those_of_the_changes(spark, scratch):
         expected = {r.date_id for r in warehouse.changes(since, until).collect()}
         dates = [r.date_id for r in warehouse.changed_dates(since, until).collect()]
         assert set(dates) == expected and len(dates) == len(expected)
+
+
+def test_a_batch_writes_only_what_it_brings_and_changes(spark, scratch):
+    """All orders share a bucket; one is returned, then a product is re-costed."""
+    extracts = dated(spark)
+    warehouse = upkeep.GrowingWarehouse(spark, scratch)
+    warehouse.apply(extracts, T + 3 * DAY)
+    written = []
+    for day in (4, 5):
+        warehouse.apply(extracts, T + day * DAY)
+        now = warehouse.version()
+        rows = now.read("fact_sales").where(F.col("version") == now.number)
+        written.append(sorted(r.order_item_id for r in rows.collect()))
+    assert written == [[1, 2], [2, 5]]
+    costs = {r.order_item_id: r.unit_cost for r in warehouse.tables()["fact_sales"].collect()}
+    assert len(costs) == 7 and costs[2] == costs[5] == 12

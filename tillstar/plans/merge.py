@@ -245,7 +245,7 @@ class IncrementalLoader:
     def fact(self) -> DataFrame | None:
         """The current fact with the source position of each line."""
         version = self.warehouse.version()
-        return version.read("fact_sales").withColumn("row_no", F.col("sale_id")).select(*INCREMENTAL_COLUMNS) \
+        return self.warehouse.sales(version).withColumnRenamed("sale_id", "row_no").select(*INCREMENTAL_COLUMNS) \
             if version.name else None
 
 
