@@ -29,7 +29,7 @@ from tillstar.functions.values import parse_date
 from tillstar.operators.dedup import distinct_source_rows, latest_version
 from tillstar.plans.buckets import SPAN, BucketStore, Version
 from tillstar.plans.merge import IncrementalLoader, TableStore
-from tillstar.session import fresh_run_folder
+from tillstar.session import fresh_run_folder, stored
 from tillstar.sources.extracts import Extracts, conform
 from tillstar.streaming.sources import extract_stream
 
@@ -92,7 +92,8 @@ def start_fact_stream(spark: SparkSession, folder: str, root: str, daily: bool =
     def apply(batch: DataFrame, batch_id: int) -> None:
         if log.done(batch_id):
             return
-        touched = loader.apply_rows(split_batch(batch))
+        # Each use of a micro-batch reads all of its sources; stored, each extract is read by itself.
+        touched = loader.apply_rows(split_batch(stored(batch, "micro-batch")))
         if daily:
             update_daily(spark, f"{root}/daily", loader.fact(), touched)
         log.record(batch_id)
